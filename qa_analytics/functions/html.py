@@ -19,6 +19,8 @@ Tree rules follow the common lenient tree builders:
 
 from __future__ import annotations
 
+import ast
+import json
 import sys
 from html.parser import HTMLParser
 
@@ -231,10 +233,37 @@ def extract_detail(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([detail_from_html(b) for b in bodies], columns=["question", "editor", "legacy"])
 
 
+def as_json(payload: str | None) -> str | None:
+    """The payload as JSON text.
+
+    JSON passes unchanged. A body written as a Python literal (single quotes,
+    ``None``, ``True``) is re-rendered as JSON; apostrophes inside strings stay
+    as they are. Anything else is returned unchanged for the JSON parser to
+    reject.
+    """
+    if payload is None:
+        return None
+    try:
+        json.loads(payload)
+        return payload
+    except ValueError:
+        pass
+    try:
+        value = ast.literal_eval(payload.strip())
+    except (ValueError, SyntaxError, MemoryError, RecursionError):
+        return payload
+    if not isinstance(value, (dict, list)):
+        return payload
+    try:
+        return json.dumps(value, ensure_ascii=False)
+    except (TypeError, ValueError):
+        return payload
+
+
 @F.pandas_udf(T.StringType())
 def unwrap_payload(bodies: pd.Series) -> pd.Series:
-    """API response body, unwrapped from markup when needed."""
-    return pd.Series([first_paragraph(b) for b in bodies], dtype=object)
+    """API response body as JSON text: unwrapped from markup, Python literals re-rendered."""
+    return pd.Series([as_json(first_paragraph(b)) for b in bodies], dtype=object)
 
 
 # UDFs above must reach Python workers that cannot import this package.

@@ -31,11 +31,11 @@ DEFAULT_LABELS = {
 
 def day_in_path(path: Column) -> Column:
     """The date of the path's 'std_day=YYYY-MM-DD' segment, NULL when absent."""
-    return F.try_to_date(F.regexp_extract(path, r"std_day=(\d{4}-\d{2}-\d{2})", 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(path, r"std_day=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def _strict_date(text: Column) -> Column:
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_envelopes(files: DataFrame, content: str = "content") -> DataFrame:

@@ -42,7 +42,7 @@ def check_status(responses: DataFrame, mode: str = "quarantine") -> DataFrame:
     return out
 
 
-def usable(responses: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
+def usable(responses: DataFrame, keys: list[str], value: Column, name: str, id_col: str = "response_id") -> DataFrame:
     """Per key, ``value`` computed on the usable response, with its ``response_id``.
 
     ``value`` is evaluated where the responses are scanned, before any shuffle, so
@@ -50,11 +50,11 @@ def usable(responses: DataFrame, keys: list[str], value: Column, name: str) -> D
     aggregation that keeps one candidate per key and task.
     """
     ok = responses.where(F.col("status") == F.lit(OK))
-    prepared = ok.select(*keys, "response_id", "fetched_at", value.alias(name))
+    prepared = ok.select(*keys, F.col(id_col).alias("response_id"), "fetched_at", value.alias(name))
     best = prepared.groupBy(*keys).agg(
         F.max_by(F.struct("response_id", name), F.struct("fetched_at", "response_id")).alias("_best")
     )
-    return best.select(*keys, F.col("_best.response_id").alias("response_id"), F.col(f"_best.{name}").alias(name))
+    return best.select(*keys, F.col("_best.response_id").alias(id_col), F.col(f"_best.{name}").alias(name))
 
 
 def late(responses: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qa_analytics.functions.text import NO_CONTENT, clean_label, normalize_text
 from qa_analytics.operators import departments as dep
-from qa_analytics.operators import doctors, text_stats
+from qa_analytics.operators import doctors, duplicates, models, sketches, text_stats
 from qa_analytics.operators.warehouse import warehouse_dedup
+from qa_analytics.sources.storage import work_dir
 from qa_analytics.sources.tables import load
 
 RECORD_COLUMNS = ["std_day", "qus_title", "qus_dir", "qus_doc_id", "qus_doc", "qus_content", "qus_answer", "load_id", "loaded_at"]
@@ -206,3 +208,87 @@ f AS (SELECT std_day, qus_doc_id, qus_title,
       FROM dedup)
 SELECT * FROM f WHERE in_title OR in_content OR in_answer
 """
+
+
+def approx_top_terms(spark: SparkSession, root: str, min_share: float = 0.005) -> DataFrame:
+    """Per department, answer terms holding at least ``min_share`` of its term occurrences.
+
+    Counts are exact per (department, term) with map-side partial aggregation,
+    so memory per task stays bounded by the hash-aggregate spill, and the
+    result is within any tolerance of the exact share.
+    """
+    tagged = dep.tag_departments(_archive(spark, root), _keywords(spark, root))
+    answers = tagged.select("dept_code", normalize_text(F.col("qus_answer")).alias("qus_answer"))
+    counts = text_stats.term_counts(answers, "qus_answer", ["dept_code"])
+    totals = counts.groupBy("dept_code").agg(F.sum("n").alias("total"))
+    out = counts.join(totals, "dept_code").where(F.col("n") >= F.col("total") * F.lit(min_share))
+    return out.select("dept_code", "term", F.col("n").alias("est_n"))
+
+
+def approx_distinct_doctors_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct doctors per day and trimmed category, and per day overall ('ALL')."""
+    return sketches.distinct_doctors_by_day(_archive(spark, root))
+
+
+def approx_answer_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile answer length per category."""
+    return sketches.answer_length_quantiles(warehouse_dedup(_archive(spark, root)))
+
+
+def stratified_sample_by_department(spark: SparkSession, root: str, seed: int = 42, fraction: float = 0.01) -> DataFrame:
+    """A reproducible sample of about one percent of each department's records."""
+    rows = warehouse_dedup(_archive(spark, root))
+    population = dep.tag_departments(rows, _keywords(spark, root)).select(
+        "dept_code", "std_day", "qus_doc_id", "qus_title", "qus_answer", "qus_doc", "qus_dir", "qus_content", "load_id", "loaded_at"
+    )
+    sample = sketches.stratified_sample(population, "dept_code", fraction, seed)
+    return sample.select("dept_code", "std_day", "qus_doc_id", "qus_title", "qus_answer")
+
+
+def _normalized_answers(spark: SparkSession, root: str) -> DataFrame:
+    rows = warehouse_dedup(_archive(spark, root))
+    return rows.select("std_day", "qus_doc_id", normalize_text(F.col("qus_answer")).alias("qus_answer"))
+
+
+def exact_duplicate_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Normalized answer texts reused verbatim by two or more records."""
+    return duplicates.exact_duplicates(_normalized_answers(spark, root)).select(
+        "answer_hash", "n_rows", "n_doctors", "first_day", "last_day"
+    )
+
+
+def near_duplicate_answers(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of distinct normalized answers whose 5-character shingle sets are near copies."""
+    texts = _normalized_answers(spark, root).select(F.col("qus_answer").alias("text")).where("text IS NOT NULL")
+    return duplicates.near_duplicates(texts, threshold=threshold)
+
+
+# Records before this day train the classifier; records from it on test it.
+CLASSIFIER_SPLIT_DAY = "2022-06-01"
+
+
+def question_category_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Train a board-category classifier on earlier records and report its accuracy on later ones.
+
+    The fitted model is saved under ``model_path`` (by default a fresh folder in
+    the shared checkpoint location) for scoring new records.
+    """
+    rows = warehouse_dedup(_archive(spark, root)).where(F.col("qus_dir").isNotNull())
+    terms = models.record_terms(F.col("qus_title"), F.col("qus_content"), F.col("qus_answer"))
+    data = rows.select("std_day", clean_label(F.col("qus_dir")).alias("label"), terms.alias("terms"))
+    train = data.where(F.col("std_day") < F.lit(CLASSIFIER_SPLIT_DAY).cast("date"))
+    test = data.where(F.col("std_day") >= F.lit(CLASSIFIER_SPLIT_DAY).cast("date"))
+    model = models.category_classifier().fit(train)
+    model.write().save(model_path or work_dir(spark, "category_classifier") + "/model")
+    predicted = models.predicted_labels(model, model.transform(test))
+    return models.accuracy_by_label(predicted).select("label", "n_test", "correct", "accuracy")
+
+
+def question_topic_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Topics of deduplicated questions (title and question text) by k-means: size and top terms."""
+    rows = warehouse_dedup(_archive(spark, root))
+    content = F.when(F.col("qus_content") != F.lit(NO_CONTENT), F.col("qus_content"))
+    text = F.concat_ws(" ", F.coalesce("qus_title", F.lit("")), F.coalesce(content, F.lit("")))
+    questions = rows.select("std_day", "qus_doc_id", text.alias("text"))
+    _, summary = models.topic_clusters(spark, questions, k=k)
+    return summary.select("topic", "n_questions", "top_terms")

@@ -7,7 +7,7 @@ is set aside, never guessed at.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,7 +65,7 @@ def envelope_summary(parsed: DataFrame) -> DataFrame:
         "meta_day",
         day_in_path(F.col("path")).alias("path_day"),
         F.when(F.col("ok"), F.size("env.data")).cast("int").alias("n_records"),
-        F.when(F.col("ok"), F.size("env.meta.cols")).cast("int").alias("n_labels"),
+        F.when(F.col("ok") & F.col("env.meta.cols").isNotNull(), F.size("env.meta.cols")).cast("int").alias("n_labels"),
         "reason",
     )
 
@@ -130,6 +130,17 @@ def build_envelopes(
 
 
 def envelope_rows(envelopes: DataFrame) -> DataFrame:
-    """Elements of built envelopes as rows: std_day, pos within its envelope, the six fields."""
-    rows = envelopes.select("std_day", F.posexplode("data").alias("pos", "rec"))
-    return rows.select("std_day", F.col("pos").cast("int"), *[F.col(f"rec.{f}").alias(f) for f in RECORD_FIELDS])
+    """Elements of built envelopes as rows: std_day, 0-based position within the day, the six fields.
+
+    A day's envelopes are numbered one after another; the offsets come from a
+    window over one small row per envelope, never over the records.
+    """
+    sizes = envelopes.select("std_day", "chunk", F.size("data").alias("_n"))
+    w = Window.partitionBy("std_day").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("std_day", "chunk", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    rows = envelopes.join(offsets, ["std_day", "chunk"]).select(
+        "std_day", "_offset", F.posexplode("data").alias("pos", "rec")
+    )
+    return rows.select(
+        "std_day", (F.col("_offset") + F.col("pos")).cast("int").alias("pos"), *[F.col(f"rec.{f}").alias(f) for f in RECORD_FIELDS]
+    )

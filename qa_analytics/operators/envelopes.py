@@ -95,7 +95,10 @@ def build_envelopes(
 
     One envelope per day is one unbounded value, so a day is split into chunks:
     by ``chunk_by`` columns when given (for example the listing page, which bounds
-    the chunk), else into ``ceil(rows / max_records)`` hash buckets per day.
+    the chunk), else into runs of at most ``max_records`` consecutive rows of one
+    input partition. The row ids behind those runs are taken as the records are
+    read, before any shuffle, so a retried task rebuilds the same chunks, and no
+    per-day count or day-wide ordering is needed.
     Within an envelope, records follow ``order_by`` when given. Flattening the
     envelopes of a day gives back exactly its records as a bag.
     """
@@ -105,14 +108,7 @@ def build_envelopes(
     if chunk_by:
         chunked = records.withColumn("chunk", F.xxhash64(*[F.col(c) for c in chunk_by]))
     else:
-        per_day = records.groupBy("std_day").agg(
-            F.ceil(F.count(F.lit(1)) / F.lit(max_records)).cast("long").alias("_chunks")
-        )
-        chunked = (
-            records.join(per_day, "std_day")
-            .withColumn("chunk", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_chunks")))
-            .drop("_chunks")
-        )
+        chunked = records.withColumn("chunk", F.expr(f"monotonically_increasing_id() div {int(max_records)}"))
     if order_by:
         item = F.struct(F.struct(*[F.col(c) for c in order_by]).alias("k"), rec.alias("r"))
         data = F.transform(F.array_sort(F.collect_list(item)), lambda x: x["r"])

@@ -13,7 +13,7 @@ from qa_analytics.functions.text import NO_CONTENT, clean_label, normalize_text
 from qa_analytics.operators import departments as dep
 from qa_analytics.operators import doctors, duplicates, models, sketches, text_stats
 from qa_analytics.operators.warehouse import warehouse_dedup
-from qa_analytics.sources.storage import work_dir
+from qa_analytics.sources.storage import checkpoint_root, work_dir
 from qa_analytics.sources.tables import load
 
 RECORD_COLUMNS = ["std_day", "qus_title", "qus_dir", "qus_doc_id", "qus_doc", "qus_content", "qus_answer", "load_id", "loaded_at"]
@@ -275,7 +275,10 @@ def question_category_classifier(spark: SparkSession, root: str, model_path: str
     """
     rows = warehouse_dedup(_archive(spark, root)).where(F.col("qus_dir").isNotNull())
     terms = models.record_terms(F.col("qus_title"), F.col("qus_content"), F.col("qus_answer"))
-    data = rows.select("std_day", clean_label(F.col("qus_dir")).alias("label"), terms.alias("terms"))
+    # Fitting reads the features once per stage and iteration; they are computed
+    # once and written to the shared checkpoint folder instead.
+    checkpoint_root(spark)
+    data = rows.select("std_day", clean_label(F.col("qus_dir")).alias("label"), terms.alias("terms")).checkpoint()
     train = data.where(F.col("std_day") < F.lit(CLASSIFIER_SPLIT_DAY).cast("date"))
     test = data.where(F.col("std_day") >= F.lit(CLASSIFIER_SPLIT_DAY).cast("date"))
     model = models.category_classifier().fit(train)

@@ -233,3 +233,72 @@ def doctor_shared_question_groups(spark: SparkSession, root: str) -> DataFrame:
     return comps.join(sizes, "component").select(
         F.col("node").alias("qus_doc_id"), F.col("component").alias("group_id"), "group_size"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs
+# above return; tests compare each job with it.
+
+_PLAN_SQL = r"""
+plan AS (
+  SELECT b.board, d.std_day, CAST(p.page_no AS INTEGER) AS page_no,
+    'https://qa.example/qna/expertAnswerList?dirId=' || b.board || '&queryTime=' || strftime(d.std_day, '%Y-%m-%d')
+      || '%2014%3A51%3A20&page=' || p.page_no AS url
+  FROM (SELECT DISTINCT CAST(regexp_extract(url, '[?&]dirId=(\d+)', 1) AS INTEGER) AS board FROM listing_pages
+        WHERE regexp_extract(url, '[?&]dirId=(\d+)', 1) <> '') b,
+       (SELECT DISTINCT std_day FROM listing_pages) d,
+       generate_series(1, 99) p(page_no))
+"""
+
+LISTING_REQUEST_PLAN_SQL = f"WITH {_PLAN_SQL} SELECT * FROM plan"
+
+LISTING_FETCH_COVERAGE_SQL = f"""
+WITH {_PLAN_SQL},
+landed AS (
+  SELECT std_day, url, count(*) AS n_responses,
+    arg_max(response_id, {{'f': fetched_at, 'r': response_id}}) FILTER (WHERE status = 200) AS usable_id,
+    arg_max_null(status, {{'f': fetched_at, 'r': response_id}}) AS last_status
+  FROM listing_pages GROUP BY std_day, url)
+SELECT p.std_day, p.page_no, p.url, coalesce(l.n_responses, 0) AS n_responses, l.usable_id, l.last_status,
+  CASE WHEN l.n_responses IS NULL THEN 'missing' WHEN l.usable_id IS NULL THEN 'failed' ELSE 'ok' END AS outcome
+FROM plan p LEFT JOIN landed l USING (std_day, url)
+"""
+
+RESPONSE_STATUS_CHECK_SQL = """
+SELECT source, id, std_day, url, status, coalesce(status = 200, false) AS accepted,
+  CASE WHEN status = 200 THEN NULL WHEN status IS NULL THEN 'no status' ELSE 'status ' || status END AS reason
+FROM (SELECT 'listing_pages' AS source, response_id AS id, std_day, url, status FROM listing_pages
+      UNION ALL SELECT 'detail_pages', response_id, std_day, url, status FROM detail_pages
+      UNION ALL SELECT 'registry_responses', request_id, std_day, url, status FROM registry_responses)
+"""
+
+LATE_RESPONSES_SQL = """
+SELECT DISTINCT ON (source, response_id) source, response_id, std_day, url, fetched_at,
+  CAST(date_diff('day', std_day, CAST(fetched_at AS DATE)) AS INTEGER) AS days_late
+FROM (SELECT 'listing' AS source, response_id, std_day, url, fetched_at FROM listing_pages
+      UNION ALL SELECT 'detail', response_id, std_day, url, fetched_at FROM detail_pages)
+WHERE fetched_at >= CAST(std_day + 1 AS TIMESTAMP)
+"""
+
+FETCH_HEALTH_DAILY_SQL = """
+WITH src AS (
+  SELECT 'listing' AS kind, response_id AS id, std_day, url, status, fetched_at FROM listing_pages
+  UNION ALL SELECT 'detail', response_id, std_day, url, status, fetched_at FROM detail_pages
+  UNION ALL SELECT 'registry', request_id, std_day, url, status, fetched_at FROM registry_responses),
+d AS (SELECT DISTINCT ON (kind, id) * FROM src),
+per_url AS (
+  SELECT kind, std_day, url, count(*) AS responses, count(*) FILTER (WHERE status = 200) AS ok,
+    min(fetched_at) FILTER (WHERE status IS DISTINCT FROM 200) AS first_fail,
+    max(fetched_at) FILTER (WHERE status = 200) AS last_ok
+  FROM d GROUP BY kind, std_day, url)
+SELECT kind, std_day, CAST(sum(responses) AS BIGINT) AS responses, CAST(sum(ok) AS BIGINT) AS ok,
+  CAST(sum(responses) - sum(ok) AS BIGINT) AS failed, count(*) AS urls,
+  count(*) FILTER (WHERE first_fail < last_ok) AS recovered, count(*) FILTER (WHERE ok = 0) AS unusable
+FROM per_url GROUP BY kind, std_day
+"""
+
+DATED_OUTPUT_PATHS_SQL = """
+SELECT as_of, CAST(o AS INTEGER) AS "offset", strftime(as_of - CAST(o AS INTEGER), '%Y-%m-%d') AS day,
+  '/qa/qus_ans_' || strftime(as_of - CAST(o AS INTEGER), '%Y-%m-%d') || '.json' AS qa_path,
+  '/registry/hospital_code' || strftime(as_of - CAST(o AS INTEGER), '%Y-%m-%d') || '.csv' AS registry_path
+FROM (SELECT DISTINCT std_day AS as_of FROM listing_pages), (VALUES (0), (1), (7)) t(o)
+"""

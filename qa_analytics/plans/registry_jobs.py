@@ -120,3 +120,11 @@ def registry_extraction(spark: SparkSession, root: str, out_root: str | None = N
     table = G.flatten_rows(rows, ["std_day", "page_index", "row_no"], names)
     write_daily_csv(table, out_root)
     return table
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default request plan.
+REGISTRY_REQUEST_PLAN_SQL = """
+SELECT DISTINCT std_day, CAST(1 AS INTEGER) AS page_index,
+  'https://registry.example/FacilityStatus?Type=json&pIndex=1&pSize=5' AS url
+FROM registry_responses
+"""

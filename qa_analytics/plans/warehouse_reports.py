@@ -111,7 +111,7 @@ def answer_term_frequency(spark: SparkSession, root: str, k: int = 100) -> DataF
 # Reference SQL (DuckDB, tables as views under their names) stating what the jobs
 # above return; tests compare each job with it.
 
-_DEDUP = """
+DEDUP_SQL = """
 loads AS (SELECT std_day, load_id, max(loaded_at) AS la FROM qa_archive GROUP BY std_day, load_id),
 best AS (SELECT std_day, load_id FROM loads
          QUALIFY row_number() OVER (PARTITION BY std_day ORDER BY la DESC, load_id DESC) = 1),
@@ -139,10 +139,10 @@ FROM days d CROSS JOIN department_keywords k
 LEFT JOIN hits h ON h.std_day = d.std_day AND h.dept_code = k.dept_code
 """
 
-WAREHOUSE_DEDUP_SQL = f"WITH {_DEDUP} SELECT * FROM dedup"
+WAREHOUSE_DEDUP_SQL = f"WITH {DEDUP_SQL} SELECT * FROM dedup"
 
 DEPARTMENT_WEEKLY_TREND_SQL = f"""
-WITH {_DEDUP},
+WITH {DEDUP_SQL},
 cal AS (SELECT unnest(generate_series(min(std_day), max(std_day), INTERVAL 1 DAY))::DATE AS std_day FROM qa_archive),
 grid AS (SELECT c.std_day, k.dept_code, k.keyword FROM cal c CROSS JOIN department_keywords k)
 SELECT *, CASE WHEN total_7d > 0 THEN n_7d / total_7d END AS share_7d FROM (
@@ -154,7 +154,7 @@ SELECT *, CASE WHEN total_7d > 0 THEN n_7d / total_7d END AS share_7d FROM (
 """
 
 DOCTOR_ANSWER_COUNTS_SQL = f"""
-WITH {_DEDUP},
+WITH {DEDUP_SQL},
 r AS (SELECT * FROM dedup WHERE qus_doc_id IS NOT NULL),
 names AS (SELECT qus_doc_id, qus_doc AS name FROM r WHERE qus_doc IS NOT NULL
           GROUP BY qus_doc_id, qus_doc
@@ -167,7 +167,7 @@ GROUP BY r.qus_doc_id
 """
 
 TOP_DOCTORS_PER_DEPARTMENT_SQL = f"""
-WITH {_DEDUP},
+WITH {DEDUP_SQL},
 c AS (SELECT k.dept_code, d.qus_doc_id, count(*) AS n
       FROM dedup d JOIN department_keywords k ON contains(d.qus_answer, k.keyword)
       WHERE d.qus_doc_id IS NOT NULL GROUP BY k.dept_code, d.qus_doc_id)
@@ -177,7 +177,7 @@ WHERE rank <= 10
 """
 
 DEPARTMENT_COOCCURRENCE_SQL = f"""
-WITH {_DEDUP}
+WITH {DEDUP_SQL}
 SELECT a.dept_code AS dept_a, b.dept_code AS dept_b,
   (SELECT count(*) FROM dedup d WHERE contains(d.qus_answer, a.keyword) AND contains(d.qus_answer, b.keyword)) AS n
 FROM department_keywords a JOIN department_keywords b ON a.dept_code <= b.dept_code
@@ -192,7 +192,7 @@ FROM p JOIN f USING (qus_doc_id) GROUP BY std_day
 """
 
 CATEGORY_DAILY_COUNTS_SQL = f"""
-WITH {_DEDUP}
+WITH {DEDUP_SQL}
 SELECT std_day, nfc_normalize(trim(qus_dir)) AS category, count(*) AS n,
   count(*) FILTER (WHERE qus_content = 'No Content') AS no_content,
   count(*) FILTER (WHERE qus_answer IS NULL OR qus_answer = '') AS empty_answer
@@ -200,7 +200,7 @@ FROM dedup GROUP BY ALL
 """
 
 KEYWORD_SEARCH_SQL = f"""
-WITH {_DEDUP},
+WITH {DEDUP_SQL},
 f AS (SELECT std_day, qus_doc_id, qus_title,
         coalesce(contains(lower(nfc_normalize(qus_title)), 'mri'), false) AS in_title,
         coalesce(contains(lower(nfc_normalize(qus_content)), 'mri'), false) AS in_content,
@@ -295,3 +295,36 @@ def question_topic_clusters(spark: SparkSession, root: str, k: int = 8) -> DataF
     questions = rows.select("std_day", "qus_doc_id", text.alias("text"))
     _, summary = models.topic_clusters(spark, questions, k=k)
     return summary.select("topic", "n_questions", "top_terms")
+
+
+def _normalized_sql(col: str) -> str:
+    """DuckDB form of ``normalize_text``: NFC, no U+200B, NBSP/tab/CR/LF as spaces, spaces collapsed, trimmed."""
+    return (
+        f"trim(regexp_replace(regexp_replace(replace(nfc_normalize({col}), chr(8203), ''), "
+        f"'[\\x{{00A0}}\\t\\n\\r]', ' ', 'g'), ' {{2,}}', ' ', 'g'))"
+    )
+
+
+NORMALIZE_QA_TEXT_SQL = f"""
+WITH {DEDUP_SQL}
+SELECT std_day, {_normalized_sql('qus_title')} AS qus_title, {_normalized_sql('qus_dir')} AS qus_dir, qus_doc_id, qus_doc,
+  {_normalized_sql('qus_content')} AS qus_content, {_normalized_sql('qus_answer')} AS qus_answer, load_id
+FROM dedup
+"""
+
+EXACT_DUPLICATE_ANSWERS_SQL = f"""
+WITH {DEDUP_SQL},
+n AS (SELECT std_day, qus_doc_id, {_normalized_sql('qus_answer')} AS a FROM dedup)
+SELECT sha256(a) AS answer_hash, count(*) AS n_rows, count(DISTINCT qus_doc_id) AS n_doctors,
+  min(std_day) AS first_day, max(std_day) AS last_day
+FROM n WHERE a IS NOT NULL AND a <> '' GROUP BY a HAVING count(*) >= 2
+"""
+
+ANSWER_TERM_FREQUENCY_SQL = f"""
+WITH {DEDUP_SQL},
+a AS (SELECT row_number() OVER () AS rid, {_normalized_sql('qus_answer')} AS a FROM dedup),
+t AS (SELECT rid, unnest(regexp_split_to_array(lower(a), '[^\\p{{L}}\\p{{Nd}}]+')) AS term FROM a),
+c AS (SELECT term, count(*) AS n, count(DISTINCT rid) AS docs FROM t WHERE term <> '' GROUP BY term)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank, term, n, docs
+FROM c QUALIFY rank <= 100
+"""

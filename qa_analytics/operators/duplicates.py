@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from qa_analytics.sources.storage import checkpoint_root
+
 SHINGLE = 5
 BANDS = 6
 ROWS_PER_BAND = 4
@@ -59,7 +61,10 @@ def near_duplicates(texts: DataFrame, min_length: int = 50, threshold: float = 0
         .distinct()
         .select(answer_hash(F.col("text")).alias("h"), shingles(F.col("text")).alias("sh"))
     )
-    docs = docs.withColumn("sig", _signature(F.col("sh"), BANDS * ROWS_PER_BAND))
+    # Signatures are the costly step and feed both sides of the band join and
+    # both scoring joins, so they are computed once and checkpointed.
+    checkpoint_root(texts.sparkSession)
+    docs = docs.withColumn("sig", _signature(F.col("sh"), BANDS * ROWS_PER_BAND)).checkpoint()
     bands = docs.select(
         "h",
         F.posexplode(

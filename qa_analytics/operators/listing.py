@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from qa_analytics.functions import text as tx
 from qa_analytics.functions.html import extract_detail, extract_listing
-from qa_analytics.sources.responses import spread_for_parsing, usable
+from qa_analytics.sources.responses import usable
+from qa_analytics.sources.tables import spread_small_scan
 
 LISTING_KEYS = ["std_day", "page_no", "url"]
 DETAIL_KEYS = ["std_day", "url"]
@@ -16,7 +17,7 @@ CELLS = ["href", "qus_title", "qus_dir", "doctor_href", "qus_doc", "answered_tex
 
 def parsed_listings(listing_pages: DataFrame) -> DataFrame:
     """Usable listing pages with their parsed table: (std_day, page_no, url, response_id, listing)."""
-    return usable(spread_for_parsing(listing_pages), LISTING_KEYS, extract_listing(F.col("body")), "listing")
+    return usable(spread_small_scan(listing_pages), LISTING_KEYS, extract_listing(F.col("body")), "listing")
 
 
 def listing_rows(parsed: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def recent_rows(rows: DataFrame) -> DataFrame:
 
 def detail_parts(detail_pages: DataFrame) -> DataFrame:
     """One row per usable detail page: question, editor paragraphs and legacy paragraphs."""
-    parts = usable(spread_for_parsing(detail_pages), DETAIL_KEYS, extract_detail(F.col("body")), "detail")
+    parts = usable(spread_small_scan(detail_pages), DETAIL_KEYS, extract_detail(F.col("body")), "detail")
     return parts.select(*DETAIL_KEYS, "detail.question", "detail.editor", "detail.legacy")
 
 

@@ -14,7 +14,7 @@ from qa_analytics.operators import departments as dep
 from qa_analytics.operators import doctors, duplicates, models, sketches, text_stats
 from qa_analytics.operators.warehouse import warehouse_dedup
 from qa_analytics.sources.storage import checkpoint_root, work_dir
-from qa_analytics.sources.tables import load
+from qa_analytics.sources.tables import load, spread_small_scan
 
 RECORD_COLUMNS = ["std_day", "qus_title", "qus_dir", "qus_doc_id", "qus_doc", "qus_content", "qus_answer", "load_id", "loaded_at"]
 
@@ -81,7 +81,7 @@ def category_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_search(spark: SparkSession, root: str, term: str = "MRI") -> DataFrame:
     """Deduplicated rows whose title, question or answer holds ``term`` in any case or Unicode form."""
-    return text_stats.keyword_search(warehouse_dedup(_archive(spark, root)), term)
+    return text_stats.keyword_search(warehouse_dedup(spread_small_scan(_archive(spark, root))), term)
 
 
 def department_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +217,7 @@ def approx_top_terms(spark: SparkSession, root: str, min_share: float = 0.005) -
     so memory per task stays bounded by the hash-aggregate spill, and the
     result is within any tolerance of the exact share.
     """
-    tagged = dep.tag_departments(_archive(spark, root), _keywords(spark, root))
+    tagged = dep.tag_departments(spread_small_scan(_archive(spark, root)), _keywords(spark, root))
     answers = tagged.select("dept_code", normalize_text(F.col("qus_answer")).alias("qus_answer"))
     counts = text_stats.term_counts(answers, "qus_answer", ["dept_code"])
     totals = counts.groupBy("dept_code").agg(F.sum("n").alias("total"))

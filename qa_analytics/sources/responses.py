@@ -57,20 +57,6 @@ def usable(responses: DataFrame, keys: list[str], value: Column, name: str, id_c
     return best.select(*keys, F.col("_best.response_id").alias(id_col), F.col(f"_best.{name}").alias(name))
 
 
-def spread_for_parsing(responses: DataFrame) -> DataFrame:
-    """Responses spread over at least as many tasks as the cluster has cores.
-
-    Parsing bodies is CPU-bound Python work. A scan normally yields far more
-    tasks than cores and is returned as is; a scan of a few unsplittable files
-    (one Parquet row group, one compressed file) would parse everything in a
-    few tasks, so its rows are first spread evenly over the cores.
-    """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= cores:
-        return responses
-    return responses.repartition(cores)
-
-
 def late(responses: DataFrame) -> DataFrame:
     """Distinct responses fetched on or after the midnight following their crawl day."""
     days_late = F.datediff(F.to_date("fetched_at"), F.col("std_day"))

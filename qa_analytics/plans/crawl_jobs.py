@@ -201,14 +201,25 @@ def extract(spark: SparkSession, root: str, stage: str | None = None) -> tuple[D
     return X.records(classified), rejects
 
 
-def daily_qa_extraction(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def daily_qa_extraction(
+    spark: SparkSession, root: str, out_root: str | None = None, on_error: str = "quarantine"
+) -> DataFrame:
     """Extract each day's records, write them as dated envelopes and the rejects as a quarantine table.
 
     Envelopes go to '<out_root>qus_ans_<day>.json', one envelope per listing page
-    in row order; an existing day is refused. Returns the records.
+    in row order; an existing day is refused. With ``on_error='fail'`` the job
+    stops at the first rejected page or row, before any envelope or quarantine
+    is written. Returns the records.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"unknown on_error {on_error!r}")
     out_root = out_root or work_dir(spark, "daily_qa_extraction") + "/"
     recs, rejects = extract(spark, root, out_root + "stage")
+    if on_error == "fail":
+        first = rejects.limit(1).collect()
+        if first:
+            r = first[0]
+            raise ValueError(f"extraction failed on {r.std_day} page {r.page_no} row {r.row_no}: {r.reason} ({r.url})")
     rejects.write.mode("errorifexists").parquet(out_root + "quarantine")
     envelopes = build_envelopes(recs, chunk_by=["page_no"], order_by=["page_no", "row_no"])
     write_envelopes(envelopes, out_root)

@@ -10,7 +10,7 @@ from qa_analytics.functions import text as X
 from qa_analytics.operators import departments as dep
 
 ZWSP = "\u200b"
-NBSP = " "
+NBSP = "\u00a0"
 
 paragraph = st.one_of(st.none(), st.sampled_from(["", " ", "a", "b c", ZWSP, f"x{NBSP}y", "  ", "\n"]))
 paragraphs = st.one_of(st.none(), st.lists(paragraph, max_size=5))

@@ -65,3 +65,7 @@ def warehouse_parallel_read(spark: SparkSession, root: str, column: str = "qus_d
     """The warehouse table read in ``ranges`` parallel ranges of ``column`` (plus NULLs)."""
     target = WH.FileTable(table_path(root, "qa_archive"))
     return WH.read_ranges(spark, target, column, ranges).select(*COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names): a range read returns the table as it is.
+WAREHOUSE_PARALLEL_READ_SQL = f"SELECT {', '.join(COLUMNS)} FROM qa_archive"

@@ -18,7 +18,7 @@ from qa_analytics.sources.tables import load, spread_small_scan
 
 RECORD_COLUMNS = ["std_day", "qus_title", "qus_dir", "qus_doc_id", "qus_doc", "qus_content", "qus_answer", "load_id", "loaded_at"]
 
-# Keyword of the notebook's first department subset (internal medicine).
+# Default keyword of the single-department filter: internal medicine.
 DEFAULT_KEYWORD = "내과"
 
 

@@ -46,6 +46,45 @@ def ingest_envelopes(spark: SparkSession, landing: str, table: str, rejects: str
         q.awaitTermination()
 
 
+def envelope_json_lines(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    """Streaming rows ``(path, line, content)``: every non-empty line of the files landing under ``landing``.
+
+    Files are found at any depth, such as the dated ``qus_ans_<day>.json``
+    folders the envelope writer produces, and each line is one envelope. A file
+    is read whole, which is safe because every file is one writer task's output.
+    """
+    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    files = reader.load(landing).select(F.col("_metadata.file_path").alias("path"), "value")
+    lines = files.select("path", F.posexplode(F.split("value", "\n")).alias("line", "content"))
+    return lines.where(F.length(F.trim("content")) > 0).withColumn("line", F.col("line").cast("int"))
+
+
+def ingest_envelope_json(spark: SparkSession, landing: str, table: str, rejects: str, checkpoint: str,
+                         max_files: int | None = None) -> None:
+    """Flatten each newly landed envelope JSON file once into a table partitioned by std_day.
+
+    Rows are keyed by ``(path, line, pos)``. Lines that do not parse go to
+    ``rejects`` with the reason. Runs until everything landed so far is processed.
+    """
+    parsed = E.parse_envelopes(envelope_json_lines(spark, landing, max_files))
+    records = E.flatten(parsed, keep=["path", "line"]).select("path", "line", "pos", "std_day", *RECORD_FIELDS)
+    bad = parsed.where(~F.col("ok")).select("path", "line", "reason")
+    queries = [
+        records.writeStream.format("parquet").partitionBy("std_day")
+        .option("checkpointLocation", f"{checkpoint}/records").trigger(availableNow=True).start(table),
+        bad.writeStream.format("parquet")
+        .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start(rejects),
+    ]
+    for q in queries:
+        q.awaitTermination()
+
+
+def read_ingested_json(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).select("path", "line", "pos", "std_day", *RECORD_FIELDS)
+
+
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select("file_id", "pos", "std_day", *RECORD_FIELDS)
 

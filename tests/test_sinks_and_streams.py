@@ -127,3 +127,27 @@ def test_stream_ingests_each_file_once_across_restarts(spark):
     got = ES.read_ingested(spark, table)
     assert Counter(r.file_id for r in got.collect()) == Counter({1: 3, 2: 2, 3: 4})
     assert [r.file_id for r in spark.read.parquet(f"{folder}/rejects").collect()] == [4]
+
+
+def test_json_stream_ingests_written_envelopes_once(spark):
+    folder = _fresh("json-stream-")
+    landing = folder + "/landing/"
+    schema = "std_day date, " + ", ".join(f"{f} string" for f in RECORD_FIELDS)
+    # Made-up records of three days; the third day lands after the first run.
+    rows = [(dt.date(2024, 6, 1 + i % 2), f"t{i}", "d", f"D{i}", "doc", None, f"a{i}") for i in range(9)]
+    late = [(dt.date(2024, 6, 3), "t9", "d", "D9", "doc", "q", "a9")]
+
+    def run():
+        ES.ingest_envelope_json(spark, landing, f"{folder}/table", f"{folder}/rejects", f"{folder}/ck", max_files=1)
+
+    SE.write_envelopes(E.build_envelopes(spark.createDataFrame(rows, schema), max_records=2), landing)
+    run()
+    run()
+    SE.write_envelopes(E.build_envelopes(spark.createDataFrame(late, schema)), landing)
+    with open(folder + "/landing/broken.json", "w", encoding="utf-8") as f:
+        f.write("{not an envelope\n")
+    run()
+    got = ES.read_ingested_json(spark, f"{folder}/table").collect()
+    assert Counter((r.std_day,) + tuple(r[c] for c in RECORD_FIELDS) for r in got) == Counter(rows + late)
+    assert len({(r.path, r.line, r.pos) for r in got}) == len(got)
+    assert [r.reason for r in spark.read.parquet(f"{folder}/rejects").collect()] == ["unparsable"]

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qa_analytics.functions import dates
+from qa_analytics.functions import text as tx
+from qa_analytics.functions.html import extract_detail
 from qa_analytics.functions.text import SITE_ROOT
 from qa_analytics.operators import extraction as X
 from qa_analytics.operators import listing as L
@@ -14,7 +16,7 @@ from qa_analytics.operators.graph import connected_components, star_edges
 from qa_analytics.sources import responses as R
 from qa_analytics.sources.envelopes import write_envelopes
 from qa_analytics.sources.storage import work_dir
-from qa_analytics.sources.tables import load
+from qa_analytics.sources.tables import load, spread_small_scan
 
 PAGES = 99
 # Query suffix of every listing URL: the fixed time 14:51:20, percent-encoded, then the page parameter.
@@ -232,6 +234,30 @@ def extraction_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     return X.quarantine_report(rejects)
 
 
+def detail_answer_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Detail pages fetched successfully more than once on a day whose assembled answer changed.
+
+    Every distinct status-200 fetch is parsed and assembled where it is scanned.
+    Only its answer travels to the per-page aggregation, which is partial, so a
+    page fetched very often is combined map-side. A fetch with no assemblable
+    answer counts as its own answer version.
+    """
+    fetches = spread_small_scan(_details(spark, root)).where(F.col("status") == R.OK).dropDuplicates(["response_id"])
+    parts = fetches.select("std_day", "url", "response_id", "fetched_at", extract_detail(F.col("body")).alias("d"))
+    answer = tx.assemble_answer(tx.choose_paragraphs(F.col("d.editor"), F.col("d.legacy")))
+    answers = parts.select("std_day", "url", "response_id", "fetched_at", answer.alias("qus_answer"))
+    order = F.struct("fetched_at", "response_id")
+    revisions = answers.groupBy("std_day", "url").agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.count_distinct(F.coalesce(F.sha2("qus_answer", 256), F.lit("none"))).alias("n_answers"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.min_by("qus_answer", order).alias("first_answer"),
+        F.max_by("qus_answer", order).alias("last_answer"),
+    )
+    return revisions.where(F.col("n_answers") > 1)
+
+
 def doctor_shared_question_groups(spark: SparkSession, root: str) -> DataFrame:
     """Doctors grouped by answering the same listed question on the same day, transitively."""
     rows = L.with_recency(L.listing_rows(L.parsed_listings(_listings(spark, root))))

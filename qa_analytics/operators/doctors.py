@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qa_analytics.operators.departments import Department, mentions_any
@@ -36,3 +36,29 @@ def doctor_first_seen_daily(records: DataFrame) -> DataFrame:
         F.count_if(F.col("std_day") == F.col("first_day")).alias("new"),
     )
     return out.withColumn("returning", F.col("active") - F.col("new"))
+
+
+def activity_streaks(records: DataFrame) -> DataFrame:
+    """Per doctor id: active days and the longest run of consecutive active days.
+
+    Runs are found on the distinct (doctor, day) pairs: within a doctor, a day
+    minus its rank is constant along a run. The window holds one row per active
+    day of one doctor, so it grows with the calendar, not with the answers.
+    Ties between equally long runs go to the earliest.
+    """
+    pairs = records.where(F.col("qus_doc_id").isNotNull()).select("qus_doc_id", "std_day").distinct()
+    rank = F.row_number().over(Window.partitionBy("qus_doc_id").orderBy("std_day"))
+    runs = pairs.withColumn("_run", F.date_sub("std_day", rank)).groupBy("qus_doc_id", "_run").agg(
+        F.count(F.lit(1)).alias("length"), F.min("std_day").alias("start"), F.max("std_day").alias("end")
+    )
+    best = F.struct(F.col("length"), F.negative(F.unix_date("start")).alias("_early"), "start", "end")
+    out = runs.groupBy("qus_doc_id").agg(
+        F.sum("length").cast("bigint").alias("active_days"),
+        F.count(F.lit(1)).alias("runs"),
+        F.max(best).alias("_best"),
+    )
+    return out.select(
+        "qus_doc_id", "active_days", "runs",
+        F.col("_best.length").cast("bigint").alias("longest_streak"),
+        F.col("_best.start").alias("streak_start"), F.col("_best.end").alias("streak_end"),
+    )

@@ -68,6 +68,11 @@ def doctor_answer_counts(spark: SparkSession, root: str) -> DataFrame:
     return out.select("qus_doc_id", "name", "answers", "days", "first_day", "last_day", "dept_mentions")
 
 
+def doctor_activity_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per doctor: active days, runs of consecutive days and the longest run with its first and last day."""
+    return doctors.activity_streaks(warehouse_dedup(_archive(spark, root)))
+
+
 def top_doctors_per_department(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per department, the ten doctors with most mentioning answers."""
     rows = warehouse_dedup(_archive(spark, root)).where(F.col("qus_doc_id").isNotNull())
@@ -328,3 +333,16 @@ c AS (SELECT term, count(*) AS n, count(DISTINCT rid) AS docs FROM t WHERE term
 SELECT CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank, term, n, docs
 FROM c QUALIFY rank <= 100
 """
+
+DOCTOR_ACTIVITY_STREAKS_SQL = f"""
+WITH {DEDUP_SQL},
+p AS (SELECT DISTINCT qus_doc_id, std_day FROM dedup WHERE qus_doc_id IS NOT NULL),
+r AS (SELECT qus_doc_id, std_day - CAST(row_number() OVER (PARTITION BY qus_doc_id ORDER BY std_day) AS INTEGER) AS run, std_day
+      FROM p),
+runs AS (SELECT qus_doc_id, run, count(*) AS length, min(std_day) AS s, max(std_day) AS e FROM r GROUP BY ALL),
+longest AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY qus_doc_id ORDER BY length DESC, s) = 1)
+SELECT b.qus_doc_id, CAST(t.active_days AS BIGINT) AS active_days, t.runs, b.length AS longest_streak,
+  b.s AS streak_start, b.e AS streak_end
+FROM longest b JOIN (SELECT qus_doc_id, sum(length) AS active_days, count(*) AS runs FROM runs GROUP BY qus_doc_id) t
+USING (qus_doc_id)
+"""

@@ -155,3 +155,17 @@ def test_stratified_sample_is_reproducible_and_covers_every_stratum(spark):
     b = S.stratified_sample(df.repartition(5), "stratum", 0.1, seed=9)
     assert sorted(a.collect()) == sorted(b.collect())
     assert {r.stratum for r in a.collect()} == {"s0", "s1", "s2", "s3", "tiny"}
+
+
+def test_activity_streaks_take_earliest_of_equal_runs(spark):
+    from qa_analytics.operators import doctors
+
+    days = [1, 2, 3, 3, 5, 6, 7, 9]
+    rows = [("D1", f"2024-01-{d:02d}") for d in days] + [("D2", "2024-02-29"), ("D2", "2024-03-01"), (None, "2024-01-01")]
+    df = spark.createDataFrame(rows, "qus_doc_id string, d string").withColumn("std_day", F.to_date("d"))
+    got = {r.qus_doc_id: r for r in doctors.activity_streaks(df).collect()}
+    d1, d2 = got["D1"], got["D2"]
+    assert (d1.active_days, d1.runs, d1.longest_streak, str(d1.streak_start), str(d1.streak_end)) == (
+        7, 3, 3, "2024-01-01", "2024-01-03")
+    assert (d2.active_days, d2.runs, d2.longest_streak) == (2, 1, 2)
+    assert set(got) == {"D1", "D2"}

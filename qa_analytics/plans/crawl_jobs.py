@@ -16,7 +16,7 @@ from qa_analytics.operators.graph import connected_components, star_edges
 from qa_analytics.sources import responses as R
 from qa_analytics.sources.envelopes import write_envelopes
 from qa_analytics.sources.storage import work_dir
-from qa_analytics.sources.tables import load, spread_small_scan
+from qa_analytics.sources.tables import load, rebalanced_by, spread_small_scan
 
 PAGES = 99
 # Query suffix of every listing URL: the fixed time 14:51:20, percent-encoded, then the page parameter.
@@ -195,9 +195,9 @@ def extract(spark: SparkSession, root: str, stage: str | None = None) -> tuple[D
     """
     stage = stage or work_dir(spark, "qa_extraction")
     listings = _listings(spark, root)
-    L.parsed_listings(listings).write.partitionBy("std_day").parquet(f"{stage}/listings")
+    rebalanced_by(L.parsed_listings(listings), "std_day").write.partitionBy("std_day").parquet(f"{stage}/listings")
     parsed = spark.read.parquet(f"{stage}/listings")
-    X.classify(parsed, _details(spark, root)).write.partitionBy("std_day").parquet(f"{stage}/classified")
+    rebalanced_by(X.classify(parsed, _details(spark, root)), "std_day").write.partitionBy("std_day").parquet(f"{stage}/classified")
     classified = spark.read.parquet(f"{stage}/classified")
     rejects = X.row_rejects(classified).unionByName(X.page_rejects(listings, parsed))
     return X.records(classified), rejects

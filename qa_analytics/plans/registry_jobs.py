@@ -10,7 +10,7 @@ from qa_analytics.operators import registry as G
 from qa_analytics.sources.registry_csv import read_daily_csv, write_daily_csv
 from qa_analytics.sources.responses import usable
 from qa_analytics.sources.storage import work_dir
-from qa_analytics.sources.tables import load
+from qa_analytics.sources.tables import load, rebalanced_by
 
 DEFAULT_BASE = "https://registry.example/FacilityStatus"
 
@@ -68,7 +68,7 @@ def registry_csv_export(spark: SparkSession, root: str, out_root: str | None = N
         *[T.StructField(c, T.StringType()) for c in table.columns[3:]],
     ])
     staged = out_root + "stage"
-    table.write.partitionBy("std_day").parquet(staged)
+    rebalanced_by(table, "std_day").write.partitionBy("std_day").parquet(staged)
     paths = write_daily_csv(spark.read.parquet(staged).select(*table.columns), out_root)
     if not paths:
         return spark.createDataFrame([], schema)
@@ -110,7 +110,7 @@ def registry_extraction(spark: SparkSession, root: str, out_root: str | None = N
     best = usable(responses, ["std_day", "url"], F.lit(True), "_u", "request_id").select("request_id")
     latest = responses.join(best, "request_id", "left_semi")
     parsed = G.parse_payloads(latest).withColumn("page_index", G.page_index(F.col("url")))
-    parsed.write.partitionBy("std_day").parquet(out_root + "parsed")
+    rebalanced_by(parsed, "std_day").write.partitionBy("std_day").parquet(out_root + "parsed")
     parsed = spark.read.parquet(out_root + "parsed")
     parsed.where(F.col("outcome").isin("unparsable", "no_root")).select(
         "request_id", "std_day", "url", F.col("outcome").alias("reason")

@@ -33,3 +33,15 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def rebalanced_by(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` arranged for a write partitioned by ``columns``.
+
+    Written straight after a shuffle, every task would write one file per value
+    it holds, so thousands of tasks times hundreds of days give millions of
+    small files. The rebalance hint groups rows by those columns, and adaptive
+    execution splits a value too large for one task and merges small ones, so
+    the file count follows the data size and a hot day is still spread.
+    """
+    return df.hint("rebalance", *columns)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qa_analytics.operators.warehouse import keep_latest_load, warehouse_dedup
+from qa_analytics.sources.tables import rebalanced_by
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,8 @@ def _write(df: DataFrame, target: Table, mode: str, dynamic: bool = False) -> No
     if isinstance(target, JdbcTable):
         df.write.jdbc(target.url, target.table, mode=mode, properties=target.properties)
         return
+    if target.partition_by:
+        df = rebalanced_by(df, *target.partition_by)
     writer = df.write.mode(mode).format(target.format)
     if target.partition_by:
         writer = writer.partitionBy(*target.partition_by)
@@ -95,7 +98,7 @@ def replace_days(spark: SparkSession, target: Table, new_records: DataFrame, sta
         multi = current.select("std_day", "load_id").distinct().groupBy("std_day").count().where("count > 1").select("std_day")
         affected = new_days.unionByName(multi).distinct()
         merged = kept.join(affected, "std_day", "left_semi").unionByName(new_records.select(*columns))
-        merged.write.mode("errorifexists").partitionBy("std_day").parquet(staging)
+        rebalanced_by(merged, "std_day").write.mode("errorifexists").partitionBy("std_day").parquet(staging)
         _write(spark.read.parquet(staging).select(*columns), target, "overwrite", dynamic=True)
         return
     merged = kept.unionByName(new_records.select(*columns))

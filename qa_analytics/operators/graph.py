@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from qa_analytics.sources.storage import checkpoint_root
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``edges(src, dst)`` -> ``(node, component)`` with component = smallest node of its component."""
+def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``edges(src, dst)`` -> ``(node, component)`` with component = smallest node of its component.
+
+    Rounds continue until no label changes, so the result is always exact. With
+    ``max_rounds`` the job fails rather than return labels that have not settled.
+    """
     checkpoint_root(edges.sparkSession)
     pair = F.explode(F.array(
         F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
@@ -25,7 +29,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed("src", "node")
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+        rounds += 1
         neighbour = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(
             F.col("src").alias("node")
         ).agg(F.min("label").alias("nl"))

@@ -6,6 +6,7 @@ import json
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from qa_analytics.operators import departments as dep
@@ -168,3 +169,10 @@ def test_activity_streaks_take_earliest_of_equal_runs(spark):
         7, 3, 3, "2024-01-01", "2024-01-03")
     assert (d2.active_days, d2.runs, d2.longest_streak) == (2, 1, 2)
     assert set(got) == {"D1", "D2"}
+
+
+def test_connected_components_never_return_unsettled_labels(spark):
+    chain = spark.createDataFrame([(f"c{i:02d}", f"c{i + 1:02d}") for i in range(40)], "src string, dst string")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        G.connected_components(chain, max_rounds=1)
+    assert {r.component for r in G.connected_components(chain).collect()} == {"c00"}

@@ -21,10 +21,14 @@ COMPARED = ATTRIBUTES + ["LAT", "LON"]
 MAX_COLUMNS = 1000
 
 _CORRUPT = "_corrupt_record"
-_ROOT = T.StructType([
-    T.StructField(ROOT_KEY, T.ArrayType(T.StringType()), True),
-    T.StructField(_CORRUPT, T.StringType(), True),
-])
+
+
+def _root_schema(root_key: str) -> T.StructType:
+    return T.StructType([
+        T.StructField(root_key, T.ArrayType(T.StringType()), True),
+        T.StructField(_CORRUPT, T.StringType(), True),
+    ])
+
 _ROWS = T.StructType([T.StructField("row", T.ArrayType(T.MapType(T.StringType(), T.StringType())), True)])
 _HEAD = T.StructType([T.StructField("head", T.ArrayType(T.MapType(T.StringType(), T.StringType())), True)])
 _OPTS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "true"}
@@ -34,12 +38,15 @@ def page_index(url: Column) -> Column:
     return F.regexp_extract(url, r"[?&]pIndex=(\d+)", 1).cast("int")
 
 
-def parse_payloads(responses: DataFrame) -> DataFrame:
-    """Adds ``payload``, ``outcome`` (no_body, unparsable, no_root, empty, rows), ``rows``, ``n_rows``, ``total``."""
+def parse_payloads(responses: DataFrame, root_key: str = ROOT_KEY) -> DataFrame:
+    """Adds ``payload``, ``outcome`` (no_body, unparsable, no_root, empty, rows), ``rows``, ``n_rows``, ``total``.
+
+    ``root_key`` names the top-level array whose element 1 holds the ``row`` list.
+    """
     has_body = (F.col("status") == F.lit(OK)) & F.col("body").isNotNull()
     out = responses.withColumn("payload", F.when(has_body, unwrap_payload(F.col("body"))))
-    out = out.withColumn("_root", F.from_json("payload", _ROOT, _OPTS))
-    root = F.col(f"_root.{ROOT_KEY}")
+    out = out.withColumn("_root", F.from_json("payload", _root_schema(root_key), _OPTS))
+    root = F.col("_root").getField(root_key)
     parsed_ok = F.col("_root").isNotNull() & F.col(f"_root.{_CORRUPT}").isNull()
     rows = F.from_json(F.get(root, 1), _ROWS, {"allowSingleQuotes": "true"})["row"]
     head = F.from_json(F.get(root, 0), _HEAD, {"allowSingleQuotes": "true"})["head"]

@@ -99,22 +99,33 @@ def registry_city_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def registry_extraction(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def registry_extraction(spark: SparkSession, root: str, out_root: str | None = None,
+                        root_key: str = G.ROOT_KEY, on_error: str = "quarantine") -> DataFrame:
     """Each day's usable registry responses to one flat table, a dated CSV per day and a quarantine.
 
     Columns follow the keys' first appearance in these rows. Payloads that do not
-    parse or lack the root key are written to '<out_root>quarantine'.
+    parse or lack ``root_key`` are written to '<out_root>quarantine'; with
+    ``on_error='fail'`` the job stops at the first of them, before any CSV or
+    quarantine is written.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"unknown on_error {on_error!r}")
     out_root = out_root or work_dir(spark, "registry_extraction") + "/"
     responses = _responses(spark, root)
     best = usable(responses, ["std_day", "url"], F.lit(True), "_u", "request_id").select("request_id")
     latest = responses.join(best, "request_id", "left_semi")
-    parsed = G.parse_payloads(latest).withColumn("page_index", G.page_index(F.col("url")))
+    parsed = G.parse_payloads(latest, root_key).withColumn("page_index", G.page_index(F.col("url")))
     rebalanced_by(parsed, "std_day").write.partitionBy("std_day").parquet(out_root + "parsed")
     parsed = spark.read.parquet(out_root + "parsed")
-    parsed.where(F.col("outcome").isin("unparsable", "no_root")).select(
+    bad = parsed.where(F.col("outcome").isin("unparsable", "no_root")).select(
         "request_id", "std_day", "url", F.col("outcome").alias("reason")
-    ).write.parquet(out_root + "quarantine")
+    )
+    if on_error == "fail":
+        first = bad.limit(1).collect()
+        if first:
+            r = first[0]
+            raise ValueError(f"registry extraction failed on request {r.request_id} ({r.std_day}): {r.reason}")
+    bad.write.parquet(out_root + "quarantine")
     rows = G.registry_rows(parsed, ["request_id", "std_day", "page_index"]).withColumnRenamed("pos", "row_no")
     names = G.column_names(G.discover_columns(rows, ["request_id", "row_no"]).withColumnRenamed("first_row_no", "first_pos"))
     table = G.flatten_rows(rows, ["std_day", "page_index", "row_no"], names)

@@ -5,6 +5,7 @@ import datetime as dt
 import html
 import json
 import re
+import tempfile
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ import pytest
 
 from qa_analytics.operators import registry as G
 from qa_analytics.plans import registry_jobs as J
+from qa_analytics.schemas import REGISTRY_RESPONSES
 
 ATTRS = ["INST_NM", "CITY_NM", "ADDR", "TEL_NO", "BED_CNT", "OPEN_DE"]
 COMPARED = ATTRS + ["LAT", "LON"]
@@ -188,3 +190,19 @@ def test_payload_outcomes(spark):
     fields = {r.request_id: r.fields for r in G.registry_rows(parsed, ["request_id"]).collect()}
     assert fields[0] == {"INST_CD": "A", "BED_CNT": "3", "LAT": "37.5", "NOTE": None}
     assert fields[1] == {"INST_CD": "B", "INST_NM": "St Mary's"}
+
+
+def test_registry_extraction_quarantines_or_fails(spark):
+    root = tempfile.mkdtemp(prefix="registry-")
+    at = dt.datetime(2024, 1, 1, 9)
+    good = '{"Other": [{"head": []}, {"row": [{"INST_CD": "A", "CITY_NM": "X"}]}]}'
+    # Made-up responses: one good payload under a custom root key, one broken body.
+    rows = [(1, dt.date(2024, 1, 1), "https://r/x?pIndex=1", 200, at, good),
+            (2, dt.date(2024, 1, 1), "https://r/x?pIndex=2", 200, at, "{broken")]
+    spark.createDataFrame(rows, REGISTRY_RESPONSES).write.parquet(f"{root}/registry_responses.parquet")
+    out = tempfile.mkdtemp(prefix="registry-out-") + "/"
+    table = J.registry_extraction(spark, root, out, root_key="Other")
+    assert [(r.INST_CD, r.CITY_NM) for r in table.collect()] == [("A", "X")]
+    assert [(r.request_id, r.reason) for r in spark.read.parquet(out + "quarantine").collect()] == [(2, "unparsable")]
+    with pytest.raises(ValueError, match="registry extraction failed"):
+        J.registry_extraction(spark, root, tempfile.mkdtemp(prefix="registry-out-") + "/", root_key="Other", on_error="fail")

@@ -1,5 +1,6 @@
 """Approximate and sampled reports checked against exact answers computed from the same rows."""
 
+import hashlib
 import math
 import unicodedata
 from collections import Counter, defaultdict
@@ -92,3 +93,21 @@ def test_top_terms_cover_heavy_hitters(spark, root):
             if (dept, term) in got:
                 assert n >= 0.004 * total and abs(got[(dept, term)] - n) <= 0.001 * total, (dept, term)
     assert all(dept in counts for dept, _ in got)
+
+
+def test_near_duplicates_against_all_pairs(spark, root):
+    texts = {r.qus_answer for r in W.normalize_qa_text(spark, root).collect() if r.qus_answer and len(r.qus_answer) >= 50}
+    sets = sorted(((len(sh), h, sh) for h, sh in (
+        (hashlib.sha256(t.encode()).hexdigest(), {t[i:i + 5] for i in range(len(t) - 4)}) for t in texts)))
+    want = {}
+    for i, (na, ha, sa) in enumerate(sets):
+        for nb, hb, sb in sets[i + 1:]:
+            if na < 0.7 * nb:  # Jaccard is at most na / nb, so no later set can reach 0.7
+                break
+            sim = len(sa & sb) / len(sa | sb)
+            if sim >= 0.7:
+                want[tuple(sorted((ha, hb)))] = sim
+    got = {(r.hash_a, r.hash_b): r.similarity for r in W.near_duplicate_answers(spark, root).collect()}
+    assert all(k in want and abs(got[k] - want[k]) < 1e-9 for k in got)
+    high = [k for k, s in want.items() if s >= 0.9]
+    assert high and sum(k in got for k in high) >= 0.95 * len(high)

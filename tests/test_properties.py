@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from qa_analytics.functions import text as X
 from qa_analytics.operators import departments as dep
+from qa_analytics.operators import doctors, duplicates, sketches
+from qa_analytics.operators.warehouse import warehouse_dedup
+from qa_analytics.sources.tables import load
 
 ZWSP = "\u200b"
 NBSP = "\u00a0"
@@ -53,3 +56,24 @@ def test_one_pass_tagging_equals_union_of_filters(spark, answers, parts):
     for _, code, kw in KEYWORDS:
         union.update((r.id, code) for r in dep.filter_department(recs, kw).collect())
     assert tagged == union
+
+
+def test_reports_do_not_depend_on_partitioning(spark, data_dir):
+    root = f"{data_dir}/odd"
+    keywords = load(spark, root, "department_keywords")
+    depts = dep.load_departments(keywords)
+    base = load(spark, root, "qa_archive")
+    results = []
+    for parts in (1, 3, 7):
+        rows = base.repartition(parts)
+        results.append([
+            Counter(tuple(r) for r in df.collect())
+            for df in (
+                dep.department_daily_counts(rows, keywords),
+                doctors.doctor_answer_counts(warehouse_dedup(rows), depts),
+                duplicates.exact_duplicates(rows),
+                sketches.distinct_doctors_by_day(rows),
+                doctors.activity_streaks(rows),
+            )
+        ])
+    assert results[0] == results[1] == results[2]

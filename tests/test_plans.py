@@ -6,7 +6,7 @@ import io
 from qa_analytics.operators import listing as L
 from qa_analytics.plans import crawl_jobs as C
 from qa_analytics.plans import warehouse_reports as W
-from qa_analytics.sources.tables import load
+from qa_analytics.sources.tables import load, spread_small_scan
 
 
 def _plan(df) -> str:
@@ -48,3 +48,12 @@ def test_counts_aggregate_before_the_shuffle(spark, data_dir):
     assert "partial_count" in plan
     status = _plan(L.parsed_listings(load(spark, f"{data_dir}/sf0.01", "listing_pages")))
     assert "partial_max_by" in status and "PushedFilters: [IsNotNull(status), EqualTo(status,200)]" in status
+
+
+def test_small_scans_are_spread_and_large_ones_left_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(100).coalesce(1)
+    large = spark.range(100).repartition(cores * 2)
+    assert spread_small_scan(small).rdd.getNumPartitions() == cores
+    assert spread_small_scan(large) is large
+    assert sorted(r.id for r in spread_small_scan(small).collect()) == list(range(100))

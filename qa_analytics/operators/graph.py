@@ -1,59 +1,61 @@
 """Connected components over an edge table, as iterated DataFrame joins.
 
-Each round replaces every node's label by the smallest label among itself and
-its neighbours, then jumps each label to its own label's label, which shortens
-long chains quickly. Labels are written to the shared checkpoint folder every
-round, so lineage stays short and a lost executor costs one round at most.
+Each round every node joins the neighbour (or itself) that comes first in a
+random order drawn anew for the round, and the edges are rewritten between what
+is left. Long chains and dense groups both shrink by a constant factor a round,
+and edges inside a finished group disappear, so later rounds read ever less.
+Edges and labels are written to the shared checkpoint folder every round: lineage
+stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qa_analytics.sources.storage import checkpoint_root
 
 
+def _drawn(node: str, round_no: int) -> Column:
+    """The node with its place in the random order of a round."""
+    return F.struct(F.xxhash64(F.lit(round_no), F.col(node)).alias("place"), F.col(node).alias("node"))
+
+
 def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``edges(src, dst)`` -> ``(node, component)`` with component = smallest node of its component.
 
-    Rounds continue until no label changes, so the result is always exact. With
+    Rounds continue until no edge is left, so the result is always exact. With
     ``max_rounds`` the job fails rather than return labels that have not settled.
+    A node whose only edges lead to itself is not returned.
     """
     checkpoint_root(edges.sparkSession)
-    pair = F.explode(F.array(
+    both = edges.select(F.explode(F.array(
         F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
         F.struct(F.col("dst").alias("a"), F.col("src").alias("b")),
-    ))
-    both = edges.select(pair.alias("e")).select(F.col("e.a").alias("src"), F.col("e.b").alias("dst"))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed("src", "node")
-    labels = labels.checkpoint()
+    )).alias("e")).select("e.a", "e.b")
+    left = both.where(F.col("a") != F.col("b")).distinct().checkpoint()
+    labels = None
     rounds = 0
-    while True:
+    while labels is None or not left.isEmpty():
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
         rounds += 1
-        neighbour = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.min("label").alias("nl"))
-        merged = labels.join(neighbour, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        target = merged.select(F.col("node").alias("label"), F.col("label").alias("jl"))
-        jump = merged.join(target, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label")
+        joins = left.groupBy("a").agg(F.min(_drawn("b", rounds)).alias("first")).select(
+            "a", F.least("first", _drawn("a", rounds))["node"].alias("to")
         ).checkpoint()
-        changed = (
-            jump.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        if labels is None:
+            labels = joins.select(F.col("a").alias("node"), F.col("to").alias("label"))
+        else:
+            moved = joins.withColumnRenamed("a", "label")
+            labels = labels.join(moved, "label", "left").select("node", F.coalesce("to", "label").alias("label"))
+            labels = labels.checkpoint()
+        left = (
+            left.join(joins, "a").select(F.col("to").alias("from"), F.col("b").alias("a")).join(joins, "a")
+            .select(F.col("from").alias("a"), F.col("to").alias("b"))
+            .where(F.col("a") != F.col("b")).distinct().checkpoint()
         )
-        labels = jump
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "label").select("node", "component")
 
 
 def star_edges(members: DataFrame, group: list[str], node: str) -> DataFrame:

@@ -16,6 +16,7 @@ Only the last sequence of a shard can need padding.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
@@ -23,16 +24,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from qa_analytics.sources.tables import load
 
 WINDOW = 2048
 END_ID = 1
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+#: How the byte-level vocabulary splits text before merging.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 #: Documents packed together. Their remainders are the most that one task holds.
 SHARD_DOCS = 32768
 #: Triples combine lengths a, a + gap and the rest of the window.
@@ -46,27 +51,31 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
-class WordCachingEncoder:
-    """Encodes whole texts, tokenising each distinct word once. Ids must fit 16 bits."""
+class WordCachingEncoder(dict):
+    """Encodes whole texts, tokenising each distinct word once. Ids must fit 16 bits.
 
-    def __init__(self, tokenizer_path: str, cache_words: int = CACHE_WORDS) -> None:
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        if self._tokenizer.get_vocab_size() > 1 << 16:
+    ``ranks_path`` names a file of base64-coded tokens and their ids, one a line.
+    """
+
+    def __init__(self, ranks_path: str, cache_words: int = CACHE_WORDS) -> None:
+        super().__init__()
+        with open(ranks_path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        if max(ranks.values()) >= 1 << 16:
             raise ValueError("the vocabulary must fit 16-bit ids")
-        self._known: dict[str, bytes] = {}
+        self._encoding = tiktoken.Encoding(
+            "words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         self._most = cache_words
 
-    def _ids(self, chunk: str) -> bytes:
-        ids = self._known.get(chunk)
-        if ids is None:
-            if len(self._known) >= self._most:
-                self._known.clear()
-            ids = np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids, dtype=np.uint16).tobytes()
-            self._known[chunk] = ids
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self[chunk] = np.array(self._encoding.encode_ordinary(chunk), dtype=np.uint16).tobytes()
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._ids, _CHUNK.findall(text))), dtype=np.uint16)
+        if len(self) > self._most:
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, _CHUNK.findall(text))), dtype=np.uint16)
 
 
 def ids_crc32(ids: np.ndarray) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +23,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def fold(doc_id: Column, folds: int) -> Column:
     """CRC-32 of the decimal id modulo ``folds``: a split that does not depend on row order."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def bounded_sample(labels: DataFrame, docs: DataFrame, label: str, per_class: int) -> DataFrame:
+    """``(text, label)`` of at most ``per_class`` labelled documents of each class, drawn by hash.
+
+    Rows with a null label are left out; a document labelled twice counts by its highest label.
+    """
+    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
+    drawn = [
+        known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+        for value in (0, 1)
+    ]
+    # At most 2 * per_class ids.
+    ids = F.broadcast(drawn[0].unionByName(drawn[1]))
+    return docs.select("doc_id", "text").join(ids, "doc_id").select("text", "label")
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 25) -> np.ndarray:
+    """Weights of a ridge logistic regression, the intercept last, by Newton's method."""
+    x = np.column_stack([x, np.ones(len(x))])
+    w = np.zeros(x.shape[1])
+    penalty = np.full(x.shape[1], ridge)
+    penalty[-1] = 1e-3
+    for _ in range(steps):
+        p = sigmoid(x @ w)
+        hessian = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
+        w += np.clip(np.linalg.solve(hessian, x.T @ (y - p) - penalty * w), -5, 5)
+    return w
+
+
+def sigmoid(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -40, 40)))

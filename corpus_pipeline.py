@@ -10,11 +10,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qa_analytics.llm import line_spread, packing, simhash
+from qa_analytics.llm import line_spread, packing, pseudonyms, simhash, toxicity
 from qa_analytics.llm.common import stored
 from qa_analytics.sources.tables import load
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the toxicity grammar, learned from the labelled ones, does not reject."""
+    score = toxicity.fit_toxicity(docs, toxicity.learnable(load(spark, sf_dir, "labels")))
+    return docs.where(toxicity.score_column(score) < toxicity.THRESHOLD)
+
+
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that several sites share."""
     return line_spread.remove_boilerplate(docs).select(*docs.columns)
@@ -27,14 +33,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
+def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with personal data replaced by pseudonyms."""
+    return pseudonyms.pseudonymise(docs).select(*docs.columns)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents in sequences of 2,048 tokens."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("line dedup", drop_boilerplate_lines),
     ("near dedup", drop_near_duplicates),
+    ("personal data", replace_personal_data),
     ("packing", pack_sequences),
 ]
 

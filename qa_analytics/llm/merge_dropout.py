@@ -29,11 +29,13 @@ MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 17
 #: Segmentations a word can have; a document uses one of them throughout.
-VARIANTS = 4
-CACHE_WORDS = 400_000
+VARIANTS = 2
+CACHE_WORDS = 800_000
 SPACE = "▁"
 
-_CHUNK = re.compile(" *[^ ]+| +")
+# Runs of letters and runs of other characters, each with the spaces before it; and whole words.
+_FINE = re.compile(r" *[^\W\d_²]+| *(?:(?! )[\W\d_²])+| +")
+_COARSE = re.compile(" *[^ ]+| +")
 
 
 class MergeDropout:
@@ -55,6 +57,9 @@ class MergeDropout:
                 self.raw.append(piece.replace(SPACE, " ").encode())
                 self.ids[piece.replace(SPACE, " ")] = i
                 self.rank[piece.replace(SPACE, " ")] = -model.get_score(i)
+        # Texts may be cut where no piece of the vocabulary reaches across; shorter cuts repeat more often.
+        fine = all(len(_FINE.findall(piece)) == 1 for piece in self.rank)
+        self._cut = _FINE if fine else _COARSE
         self._limit = round(dropout * 256)
         self._key = str(seed).encode()
         self._known: dict[tuple[int, str], bytes] = {}
@@ -105,7 +110,7 @@ class MergeDropout:
         known, out = self._known, []
         if len(known) > CACHE_WORDS:
             known.clear()
-        for word in _CHUNK.findall(" " + text):
+        for word in self._cut.findall(" " + text):
             ids = known.get((variant, word))
             if ids is None:
                 ids = known[variant, word] = self._word(variant, word)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from qa_analytics.llm.common import stored
 from qa_analytics.sources.tables import load
 
 #: Words in a k-mer.
@@ -115,7 +116,8 @@ def with_next(docs: DataFrame, columns: list[str], added: dict[str, Column]) ->
     heads = docs.groupBy(run.alias("_run")).agg(F.min("doc_id").alias("_first"))
     # One row per run: the numbers alone are put in order, the rows join them.
     before = F.coalesce(F.lag("_run").over(Window.orderBy("_run")), F.max("_run").over(Window.partitionBy()))
-    heads = heads.select("_first", before.alias("_run"))
+    # Written first, so that its size is known when the join with the documents is planned.
+    heads = stored(heads.select("_first", before.alias("_run")), "run-heads")
     ends = docs.join(heads, F.col("doc_id").eqNullSafe(F.col("_first"))).select(
         *docs.columns, "_run", F.lit(True).alias("_end")
     )

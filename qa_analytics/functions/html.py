@@ -80,7 +80,8 @@ class _TreeBuilder(HTMLParser):
 
 def parse(markup: str) -> Element:
     builder = _TreeBuilder()
-    builder.feed(markup)
+    # Marked sections are no part of HTML; browsers read them as comments.
+    builder.feed(markup.replace("<![", "<! ["))
     builder.close()
     return builder.root
 
@@ -88,20 +89,15 @@ def parse(markup: str) -> Element:
 def text(node: Element) -> str:
     """All descendant text of ``node``, in document order."""
     out: list[str] = []
-
-    def walk(n: Element, keep_space: bool) -> None:
-        keep = keep_space or n.tag in _KEEP_SPACE
-        for child in n.children:
-            if isinstance(child, str):
-                if not keep and child.strip(_ASCII_SPACE) == "":
-                    out.append("\n" if "\n" in child else " ")
-                else:
-                    out.append(child)
-            elif child.tag not in _NO_TEXT:
-                walk(child, keep)
-
-    if node.tag not in _NO_TEXT:
-        walk(node, False)
+    left = [(node, False)] if node.tag not in _NO_TEXT else []
+    while left:
+        item, keep = left.pop()
+        if isinstance(item, str):
+            blank = not keep and item.strip(_ASCII_SPACE) == ""
+            out.append(("\n" if "\n" in item else " ") if blank else item)
+        elif item.tag not in _NO_TEXT:
+            keep = keep or item.tag in _KEEP_SPACE
+            left.extend((child, keep) for child in reversed(item.children))
     return "".join(out)
 
 

@@ -6,9 +6,7 @@ normalization. A record may mention several departments or none.
 
 The keyword list is a small fixed table. Operators inline it as native
 ``contains`` tests, so tagging, daily counts and co-occurrence each read the
-records once, with no join and with map-side partial aggregation. The list is
-read on the driver only after its size is checked; above the bound, tagging
-switches to an exact shuffle join of answer substrings against the keywords.
+records once, with no join and with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -19,9 +17,6 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most keywords inlined into one expression; larger lists are joined instead.
-MAX_INLINE_KEYWORDS = 256
-
 
 @dataclass(frozen=True)
 class Department:
@@ -30,24 +25,12 @@ class Department:
     keyword: str
 
 
-def load_departments(keywords: DataFrame, limit: int = MAX_INLINE_KEYWORDS) -> list[Department] | None:
-    """The keyword table as a list ordered by dept_id, or None when it holds more than ``limit`` rows."""
-    rows = keywords.select("dept_id", "dept_code", "keyword").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
+def load_departments(keywords: DataFrame) -> list[Department]:
+    """The keyword table, a row per hospital department, as a list ordered by dept_id."""
+    rows = keywords.select("dept_id", "dept_code", "keyword").collect()
     return sorted((Department(r.dept_id, r.dept_code, r.keyword) for r in rows), key=lambda d: d.dept_id)
 
 
-def _require_inline(keywords: DataFrame) -> list[Department]:
-    depts = load_departments(keywords)
-    if depts is None:
-        raise ValueError(
-            f"more than {MAX_INLINE_KEYWORDS} department keywords; use tag_departments, "
-            "which joins larger keyword tables"
-        )
-    return depts
-
-
 def mentions(answer: Column, depts: list[Department]) -> Column:
     """Array of the dept codes whose keyword the answer contains (empty for a NULL answer)."""
     hits = F.array(*[F.when(answer.contains(F.lit(d.keyword)), F.lit(d.code)) for d in depts])
@@ -62,37 +45,12 @@ def mentions_any(answer: Column, depts: list[Department]) -> Column:
     return test
 
 
-def _tag_by_join(records: DataFrame, keywords: DataFrame, answer: str) -> DataFrame:
-    """Exact tagging for keyword tables too large to inline.
-
-    Every substring of an answer whose length equals some keyword length is
-    equi-joined with the keywords; the set of keyword lengths is tiny. Record
-    identity is a generated id, so repeated records stay repeated.
-    """
-    lengths = [r.n for r in keywords.select(F.length("keyword").alias("n")).distinct().collect()]
-    rec = records.withColumn("_rid", F.monotonically_increasing_id())
-    pieces = []
-    for n in lengths:
-        subs = F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(F.col(answer)) - n + 1, F.lit(0))),
-            lambda i: F.substring(F.col(answer), i, n),
-        )
-        pieces.append(rec.select("_rid", F.explode(subs).alias("keyword")))
-    candidates = pieces[0]
-    for p in pieces[1:]:
-        candidates = candidates.unionByName(p)
-    matched = candidates.join(keywords.select("keyword", "dept_code"), "keyword").select("_rid", "dept_code").distinct()
-    return rec.join(matched, "_rid").drop("_rid")
-
-
 def tag_departments(records: DataFrame, keywords: DataFrame, answer: str = "qus_answer") -> DataFrame:
     """One row per record and department it mentions, with a ``dept_code`` column added.
 
     Records without a match give no row; repeated records give repeated rows.
     """
     depts = load_departments(keywords)
-    if depts is None:
-        return _tag_by_join(records, keywords, answer)
     return records.withColumn("dept_code", F.explode(mentions(F.col(answer), depts)))
 
 
@@ -116,7 +74,7 @@ def daily_counts(records: DataFrame, depts: list[Department], day: str = "std_da
 
 def department_daily_counts(records: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per day and department: matching rows ``n`` and their ``share`` of the day's rows."""
-    depts = _require_inline(keywords)
+    depts = load_departments(keywords)
     daily = daily_counts(records, depts)
     out = _stack(daily, ["std_day", "total"], [(d.code, F.col(f"n_{d.dept_id}")) for d in depts], "dept_code", "n")
     return out.select(
@@ -131,7 +89,7 @@ def department_weekly_trend(records: DataFrame, keywords: DataFrame) -> DataFram
     The window runs over the per-day aggregate (one row per day and
     department), so its size grows with the number of days, not of records.
     """
-    depts = _require_inline(keywords)
+    depts = load_departments(keywords)
     daily = daily_counts(records, depts)
     calendar = daily.agg(F.min("std_day").alias("lo"), F.max("std_day").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("std_day")
@@ -152,7 +110,7 @@ def department_weekly_trend(records: DataFrame, keywords: DataFrame) -> DataFram
 
 def department_cooccurrence(records: DataFrame, keywords: DataFrame) -> DataFrame:
     """Rows whose answer mentions both departments, for every pair dept_a <= dept_b (by code)."""
-    depts = sorted(_require_inline(keywords), key=lambda d: d.code)
+    depts = sorted(load_departments(keywords), key=lambda d: d.code)
     answer = F.col("qus_answer")
     has = {d.code: answer.contains(F.lit(d.keyword)) for d in depts}
     pairs = list(combinations_with_replacement(depts, 2))

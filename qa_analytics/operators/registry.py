@@ -18,7 +18,6 @@ from qa_analytics.sources.responses import OK
 ROOT_KEY = "AsembyStus"
 ATTRIBUTES = ["INST_NM", "CITY_NM", "ADDR", "TEL_NO", "BED_CNT", "OPEN_DE"]
 COMPARED = ATTRIBUTES + ["LAT", "LON"]
-MAX_COLUMNS = 1000
 
 _CORRUPT = "_corrupt_record"
 
@@ -43,7 +42,7 @@ def parse_payloads(responses: DataFrame, root_key: str = ROOT_KEY) -> DataFrame:
 
     ``root_key`` names the top-level array whose element 1 holds the ``row`` list.
     """
-    has_body = (F.col("status") == F.lit(OK)) & F.col("body").isNotNull()
+    has_body = F.coalesce(F.col("status") == F.lit(OK), F.lit(False)) & F.col("body").isNotNull()
     out = responses.withColumn("payload", F.when(has_body, unwrap_payload(F.col("body"))))
     out = out.withColumn("_root", F.from_json("payload", _root_schema(root_key), _OPTS))
     root = F.col("_root").getField(root_key)
@@ -93,10 +92,7 @@ def discover_columns(rows: DataFrame, order: list[str]) -> DataFrame:
 
 
 def column_names(discovered: DataFrame) -> list[str]:
-    names = [r.key_name for r in discovered.orderBy("ordinal").limit(MAX_COLUMNS + 1).collect()]
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"more than {MAX_COLUMNS} registry columns")
-    return names
+    return [r.key_name for r in discovered.orderBy("ordinal").collect()]
 
 
 def flatten_rows(rows: DataFrame, keep: list[str], names: list[str]) -> DataFrame:

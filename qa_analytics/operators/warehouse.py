@@ -17,8 +17,12 @@ def latest_loads(records: DataFrame) -> DataFrame:
 
 
 def keep_latest_load(records: DataFrame) -> DataFrame:
-    """Drop days appended again by a rerun: keep each day's rows of its latest load only."""
-    return records.join(latest_loads(records), ["std_day", "load_id"], "left_semi")
+    """Drop days appended again by a rerun: keep each day's rows of its latest load only.
+
+    The latest loads hold one row per calendar day, so they are broadcast and the
+    records stay where they are.
+    """
+    return records.join(F.broadcast(latest_loads(records)), ["std_day", "load_id"], "left_semi")
 
 
 def warehouse_dedup(records: DataFrame) -> DataFrame:

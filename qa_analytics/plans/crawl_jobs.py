@@ -15,14 +15,13 @@ from qa_analytics.operators.envelopes import build_envelopes
 from qa_analytics.operators.graph import connected_components, star_edges
 from qa_analytics.sources import responses as R
 from qa_analytics.sources.envelopes import write_envelopes
-from qa_analytics.sources.storage import work_dir
-from qa_analytics.sources.tables import load, rebalanced_by, spread_small_scan
+from qa_analytics.sources.storage import path_exists, work_dir
+from qa_analytics.sources.tables import load, rebalanced_by
 
 PAGES = 99
 # Query suffix of every listing URL: the fixed time 14:51:20, percent-encoded, then the page parameter.
 LISTING_SUFFIX = "%2014%3A51%3A20&page="
 LISTING_BASE = SITE_ROOT + "qna/expertAnswerList?dirId="
-MAX_BOARDS = 10_000
 
 
 def _listings(spark: SparkSession, root: str) -> DataFrame:
@@ -40,23 +39,14 @@ def board_of(url) -> F.Column:
 def request_plan(listing_pages: DataFrame, pages: int = PAGES) -> DataFrame:
     """One planned URL per board, crawl day and page 1..pages.
 
-    Boards and days each come from the landed pages; the board list is small and
-    is read on the driver after a size check, then every day row is expanded
-    with a literal array, so no join of two tables is needed.
+    Boards grow with the crawl and stay a distributed table. The days are those of
+    the calendar, so their list is short; each board is expanded with it.
     """
-    boards = [
-        r.board
-        for r in listing_pages.select(board_of(F.col("url")).alias("board")).where("board IS NOT NULL")
-        .distinct().limit(MAX_BOARDS + 1).collect()
-    ]
-    if len(boards) > MAX_BOARDS:
-        raise ValueError(f"more than {MAX_BOARDS} boards")
-    days = listing_pages.select("std_day").distinct()
-    plan = days.select(
-        F.explode(F.array(*[F.lit(b) for b in sorted(boards)] or [F.lit(None).cast("int")])).alias("board"),
-        "std_day",
-        F.explode(F.sequence(F.lit(1), F.lit(pages))).alias("page_no"),
-    ).where("board IS NOT NULL")
+    days = sorted(r.std_day for r in listing_pages.select("std_day").where("std_day IS NOT NULL").distinct().collect())
+    boards = listing_pages.select(board_of(F.col("url")).alias("board")).where("board IS NOT NULL").distinct()
+    plan = boards.select(
+        "board", F.explode(F.lit(days).cast("array<date>")).alias("std_day"),
+    ).select("board", "std_day", F.explode(F.sequence(F.lit(1), F.lit(pages))).alias("page_no"))
     url = F.concat(
         F.lit(LISTING_BASE), F.col("board").cast("string"), F.lit("&queryTime="),
         F.date_format("std_day", "yyyy-MM-dd"), F.lit(LISTING_SUFFIX), F.col("page_no").cast("string"),
@@ -186,45 +176,60 @@ def dated_output_paths(spark: SparkSession, root: str, qa_root: str = "/qa/", re
     )
 
 
-def extract(spark: SparkSession, root: str, stage: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Records and rejects of the Q&A extraction over all crawled days, staged once.
+def _on_days(table: DataFrame, days: list | None) -> DataFrame:
+    return table if days is None else table.where(F.col("std_day").isin([F.lit(d).cast("date") for d in days]))
+
+
+def extract(
+    spark: SparkSession, root: str, stage: str | None = None, days: list | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Records and rejects of the Q&A extraction over all crawled days, or over ``days``, staged once.
 
     Parsed listings and classified rows are written as day-partitioned tables in
     the shared folder, so records, quarantine and per-day envelopes all come
     from one parse and later per-day reads prune to their day.
     """
     stage = stage or work_dir(spark, "qa_extraction")
-    listings = _listings(spark, root)
+    listings = _on_days(_listings(spark, root), days)
     rebalanced_by(L.parsed_listings(listings), "std_day").write.partitionBy("std_day").parquet(f"{stage}/listings")
     parsed = spark.read.parquet(f"{stage}/listings")
-    rebalanced_by(X.classify(parsed, _details(spark, root)), "std_day").write.partitionBy("std_day").parquet(f"{stage}/classified")
+    rebalanced_by(X.classify(parsed, _on_days(_details(spark, root), days)), "std_day").write.partitionBy("std_day").parquet(f"{stage}/classified")
     classified = spark.read.parquet(f"{stage}/classified")
     rejects = X.row_rejects(classified).unionByName(X.page_rejects(listings, parsed))
     return X.records(classified), rejects
 
 
 def daily_qa_extraction(
-    spark: SparkSession, root: str, out_root: str | None = None, on_error: str = "quarantine"
+    spark: SparkSession, root: str, out_root: str | None = None, on_error: str = "quarantine", days: list | None = None
 ) -> DataFrame:
     """Extract each day's records, write them as dated envelopes and the rejects as a quarantine table.
 
-    Envelopes go to '<out_root>qus_ans_<day>.json', one envelope per listing page
-    in row order; an existing day is refused. With ``on_error='fail'`` the job
-    stops at the first rejected page or row, before any envelope or quarantine
-    is written. Returns the records.
+    ``days`` names the crawl days to extract (dates or 'YYYY-MM-DD'), all of them if
+    left out. Envelopes go to '<out_root>qus_ans_<day>.json', one envelope per
+    listing page in row order. If any of the days has been written
+    before, the job is refused and nothing changes. With ``on_error='fail'`` it
+    stops at the first rejected page or row, before any envelope or quarantine is
+    written. Returns the records.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError(f"unknown on_error {on_error!r}")
     out_root = out_root or work_dir(spark, "daily_qa_extraction") + "/"
-    recs, rejects = extract(spark, root, out_root + "stage")
+    recs, rejects = extract(spark, root, days=days)
+    written = [
+        r.std_day.isoformat() for r in recs.select("std_day").distinct().collect()
+        if path_exists(spark, dates.qa_path_for(out_root, r.std_day.isoformat()))
+    ]
+    if written:
+        raise FileExistsError(f"already written under {out_root}: {', '.join(sorted(written))}")
     if on_error == "fail":
         first = rejects.limit(1).collect()
         if first:
             r = first[0]
             raise ValueError(f"extraction failed on {r.std_day} page {r.page_no} row {r.row_no}: {r.reason} ({r.url})")
-    rejects.write.mode("errorifexists").parquet(out_root + "quarantine")
-    envelopes = build_envelopes(recs, chunk_by=["page_no"], order_by=["page_no", "row_no"])
-    write_envelopes(envelopes, out_root)
+    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("std_day").parquet(
+        out_root + "quarantine"
+    )
+    write_envelopes(build_envelopes(recs, chunk_by=["page_no"], order_by=["page_no", "row_no"]), out_root)
     return recs
 
 
@@ -242,7 +247,7 @@ def detail_answer_revisions(spark: SparkSession, root: str) -> DataFrame:
     page fetched very often is combined map-side. A fetch with no assemblable
     answer counts as its own answer version.
     """
-    fetches = spread_small_scan(_details(spark, root)).where(F.col("status") == R.OK).dropDuplicates(["response_id"])
+    fetches = _details(spark, root).where(F.col("status") == R.OK).dropDuplicates(["response_id"])
     parts = fetches.select("std_day", "url", "response_id", "fetched_at", extract_detail(F.col("body")).alias("d"))
     answer = tx.assemble_answer(tx.choose_paragraphs(F.col("d.editor"), F.col("d.legacy")))
     answers = parts.select("std_day", "url", "response_id", "fetched_at", answer.alias("qus_answer"))

@@ -67,7 +67,7 @@ def registry_csv_export(spark: SparkSession, root: str, out_root: str | None = N
         T.StructField("std_day", T.DateType()), T.StructField("page_index", T.IntegerType()), T.StructField("pos", T.IntegerType()),
         *[T.StructField(c, T.StringType()) for c in table.columns[3:]],
     ])
-    staged = out_root + "stage"
+    staged = work_dir(spark, "registry_csv_stage")
     rebalanced_by(table, "std_day").write.partitionBy("std_day").parquet(staged)
     paths = write_daily_csv(spark.read.parquet(staged).select(*table.columns), out_root)
     if not paths:
@@ -115,8 +115,9 @@ def registry_extraction(spark: SparkSession, root: str, out_root: str | None = N
     best = usable(responses, ["std_day", "url"], F.lit(True), "_u", "request_id").select("request_id")
     latest = responses.join(best, "request_id", "left_semi")
     parsed = G.parse_payloads(latest, root_key).withColumn("page_index", G.page_index(F.col("url")))
-    rebalanced_by(parsed, "std_day").write.partitionBy("std_day").parquet(out_root + "parsed")
-    parsed = spark.read.parquet(out_root + "parsed")
+    stage = work_dir(spark, "registry_parsed")
+    rebalanced_by(parsed, "std_day").write.partitionBy("std_day").parquet(stage)
+    parsed = spark.read.parquet(stage)
     bad = parsed.where(F.col("outcome").isin("unparsable", "no_root")).select(
         "request_id", "std_day", "url", F.col("outcome").alias("reason")
     )
@@ -125,7 +126,9 @@ def registry_extraction(spark: SparkSession, root: str, out_root: str | None = N
         if first:
             r = first[0]
             raise ValueError(f"registry extraction failed on request {r.request_id} ({r.std_day}): {r.reason}")
-    bad.write.parquet(out_root + "quarantine")
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("std_day").parquet(
+        out_root + "quarantine"
+    )
     rows = G.registry_rows(parsed, ["request_id", "std_day", "page_index"]).withColumnRenamed("pos", "row_no")
     names = G.column_names(G.discover_columns(rows, ["request_id", "row_no"]).withColumnRenamed("first_row_no", "first_pos"))
     table = G.flatten_rows(rows, ["std_day", "page_index", "row_no"], names)

@@ -41,10 +41,14 @@ def overwrite_with_envelopes(spark: SparkSession, target: WH.Table, files: DataF
 
 
 def upsert_envelope_days(spark: SparkSession, target: WH.Table, files: DataFrame, staging: str | None = None) -> None:
-    """Replace each day present in the envelopes by their records, identical files counted once."""
+    """Replace each day present in the parsable envelopes by their records, identical files counted once.
+
+    A day whose envelopes hold no record ends up empty.
+    """
     staging = staging or work_dir(spark, "warehouse_day_upsert")
     new = WH.with_new_load(envelope_records(first_copies(files))).select(*COLUMNS)
-    WH.replace_days(spark, target, new, staging, keep="latest_load")
+    days = E.parse_envelopes(files).where("ok").select(F.col("meta_day").alias("std_day"))
+    WH.replace_days(spark, target, new, staging, keep="latest_load", days=days)
 
 
 def load_crawl(spark: SparkSession, root: str, target: WH.Table, staging: str | None = None) -> DataFrame:

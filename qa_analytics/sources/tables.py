@@ -20,21 +20,6 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least as many tasks as the cluster has cores.
-
-    Meant to come just before CPU-bound Python work such as parsing pages or
-    normalizing text. A scan normally yields far more tasks than cores and is
-    returned as is. A scan of a few unsplittable files (one Parquet row group,
-    one compressed file) would leave that work to a few tasks, so its rows are
-    first spread evenly over the cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def rebalanced_by(df: DataFrame, *columns: str) -> DataFrame:
     """``df`` arranged for a write partitioned by ``columns``.
 

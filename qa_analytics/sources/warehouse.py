@@ -16,6 +16,7 @@ Connection details always come from the caller. Every change is one write:
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,15 +58,16 @@ def _write(df: DataFrame, target: Table, mode: str, dynamic: bool = False) -> No
     writer = df.write.mode(mode).format(target.format)
     if target.partition_by:
         writer = writer.partitionBy(*target.partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # Stated either way, so that the session's own setting can't leave old days in the table.
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.save(target.path)
 
 
 def with_new_load(records: DataFrame, load_id: int | None = None, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Stamp records with one new load id and load time shared by the whole write."""
-    loaded_at = loaded_at or dt.datetime.now().replace(microsecond=0)
-    load_id = load_id if load_id is not None else int(loaded_at.timestamp() * 1000)
+    loaded_at = loaded_at or dt.datetime.now()
+    # Nanoseconds at the call, not the stated load time: two loads of one second stay apart.
+    load_id = load_id if load_id is not None else time.time_ns()
     return records.withColumn("load_id", F.lit(load_id).cast("bigint")).withColumn(
         "loaded_at", F.lit(loaded_at).cast("timestamp_ntz")
     )
@@ -82,19 +84,24 @@ def overwrite(spark: SparkSession, contents: DataFrame, target: Table, staging:
     _write(spark.read.parquet(staging), target, "overwrite")
 
 
-def replace_days(spark: SparkSession, target: Table, new_records: DataFrame, staging: str, keep: str = "latest_load") -> None:
-    """Replace every day present in ``new_records`` by exactly those records.
+def replace_days(spark: SparkSession, target: Table, new_records: DataFrame, staging: str, keep: str = "latest_load",
+                 days: DataFrame | None = None) -> None:
+    """Replace every day in ``days(std_day)`` by exactly its rows in ``new_records``.
 
+    Without ``days``, those that have new records are replaced. A given day
+    without any ends up empty.
     Other days keep their rows; with ``keep='latest_load'`` a day appended more
     than once keeps only its latest load, with ``keep='dedup'`` exact repeats are
     dropped as well. Running the same replacement again leaves the same rows.
     """
     current = read(spark, target)
-    new_days = new_records.select("std_day").distinct()
+    new_days = (new_records if days is None else days).select("std_day").distinct()
     cleaned = warehouse_dedup(current) if keep == "dedup" else keep_latest_load(current)
     kept = cleaned.join(new_days, "std_day", "left_anti")
     columns = current.columns
-    if isinstance(target, FileTable) and keep == "latest_load":
+    # Overwriting single partitions can't empty one, so then the whole table is written.
+    emptied = days is not None and not new_days.join(new_records, "std_day", "left_anti").isEmpty()
+    if isinstance(target, FileTable) and keep == "latest_load" and not emptied:
         multi = current.select("std_day", "load_id").distinct().groupBy("std_day").count().where("count > 1").select("std_day")
         affected = new_days.unionByName(multi).distinct()
         merged = kept.join(affected, "std_day", "left_semi").unionByName(new_records.select(*columns))

@@ -33,9 +33,7 @@ def test_departments_are_literal_substrings(spark):
     want = Counter([("a", "internal_medicine"), ("a", "dermatology"), ("b", "ophthalmology"),
                     ("e", "internal_medicine"), ("e", "internal_medicine")])
     inline = dep.tag_departments(recs, _keywords(spark)).select("id", "dept_code").collect()
-    joined = dep._tag_by_join(recs, _keywords(spark), "qus_answer").select("id", "dept_code").collect()
     assert Counter(map(tuple, inline)) == want
-    assert Counter(map(tuple, joined)) == want
 
 
 def _record(i):

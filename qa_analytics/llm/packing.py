@@ -152,9 +152,10 @@ def _packed(window: int):
     columns = ["doc", "start", "length", "ids_crc32", "sequence_id", "offset"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        docs = pd.concat(list(batches), ignore_index=True)
-        if not len(docs):
+        parts = [b for b in batches if len(b)]
+        if not parts:
             return
+        docs = pd.concat(parts, ignore_index=True)
         sequence = TaskContext.get().partitionId() << 40
         rows = []
         for doc, crcs in enumerate(docs["crcs"]):

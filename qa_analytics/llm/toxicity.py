@@ -4,7 +4,7 @@ Every word is read as a symbol: insult, threat, target, negation, report or
 plain word. Small transducers then rewrite the symbols of a clause one after
 another, and are composed into a single machine beforehand:
 
-* negation turns an insult or threat that soon follows "not" into a weak one;
+* negation weakens an insult that soon follows "not", and cancels a threat;
 * reported speech does the same to what follows "said" or "wrote";
 * the insult and threat grammar gives each remaining match a weight, higher when
   a target such as "you" stands close by; a threat counts only with a target.
@@ -85,24 +85,28 @@ def compose(machines: list[Transducer]) -> dict[tuple, dict[str, tuple[tuple, st
 
 
 def _scope(opener: str, reach: int, weight: float) -> Transducer:
-    """Weakens insults and threats up to ``reach`` words after the opening symbol."""
+    """Weakens insults and cancels threats up to ``reach`` words after the opening symbol."""
     t = Transducer()
     for state in range(reach + 1):
         t.arcs[state, opener] = (reach, "word", 1.0)
         t.otherwise[state] = max(0, state - 1)
         if state:
-            for symbol in ("insult", "threat"):
-                t.arcs[state, symbol] = (state - 1, symbol, weight)
+            t.arcs[state, "insult"] = (state - 1, "insult", weight)
+            t.arcs[state, "threat"] = (state - 1, "word", 1.0)
     return t
 
 
 def _matches() -> Transducer:
-    """Outputs "match" for insults, more strongly near a target, and for threats near one."""
-    t = Transducer(otherwise={3: 2, 2: 1, 1: 0})
-    for state in range(4):
-        t.arcs[state, "target"] = (3, "word", 1.0)
-        t.arcs[state, "insult"] = (state, "match", 1.5 if state else 1.0)
-        t.arcs[state, "threat"] = (state, "match" if state else "word", 1.5)
+    """Outputs "match" for insults, more strongly after a target, and for threats beside one.
+
+    States 1 to 3 remember a target, 4 and 5 a threat that still waits for one.
+    """
+    t = Transducer(otherwise={5: 4, 4: 0, 3: 2, 2: 1, 1: 0})
+    for state in range(6):
+        target, waiting = state in (1, 2, 3), state > 3
+        t.arcs[state, "target"] = (3, "match" if waiting else "word", 1.5)
+        t.arcs[state, "insult"] = (state, "match", 1.5 if target else 1.0)
+        t.arcs[state, "threat"] = (state, "match", 1.5) if target else (5, "word", 1.0)
     return t
 
 

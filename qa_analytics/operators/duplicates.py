@@ -59,14 +59,18 @@ def near_duplicates(texts: DataFrame, min_length: int = 50, threshold: float = 0
         texts.where(F.length("text") >= min_length)
         .select("text")
         .distinct()
-        .select(answer_hash(F.col("text")).alias("h"), shingles(F.col("text")).alias("sh"))
+        .select(answer_hash(F.col("text")).alias("h"), "text", shingles(F.col("text")).alias("sh"))
     )
-    # Signatures are the costly step and feed both sides of the band join and
-    # both scoring joins, so they are computed once and checkpointed.
+    # Signatures are the costly step and feed both sides of the band join, so they
+    # are computed once and checkpointed. The shingles, several times the size of
+    # their text, are not kept: candidates are scored from the texts.
     checkpoint_root(texts.sparkSession)
-    docs = docs.withColumn("sig", _signature(F.col("sh"), BANDS * ROWS_PER_BAND)).checkpoint()
+    docs = docs.select(
+        "h", "text", F.size("sh").alias("n"), _signature(F.col("sh"), BANDS * ROWS_PER_BAND).alias("sig")
+    ).checkpoint()
     bands = docs.select(
         "h",
+        "n",
         F.posexplode(
             F.transform(
                 F.sequence(F.lit(0), F.lit(BANDS - 1)),
@@ -74,12 +78,16 @@ def near_duplicates(texts: DataFrame, min_length: int = 50, threshold: float = 0
             )
         ).alias("band", "bucket"),
     )
-    a = bands.select(F.col("h").alias("hash_a"), "band", "bucket")
-    b = bands.select(F.col("h").alias("hash_b"), "band", "bucket")
-    candidates = a.join(b, ["band", "bucket"]).where(F.col("hash_a") < F.col("hash_b")).select("hash_a", "hash_b").distinct()
-    left = docs.select(F.col("h").alias("hash_a"), F.col("sh").alias("sa"))
-    right = docs.select(F.col("h").alias("hash_b"), F.col("sh").alias("sb"))
-    scored = candidates.join(left, "hash_a").join(right, "hash_b")
+    a = bands.select(F.col("h").alias("hash_a"), F.col("n").alias("na"), "band", "bucket")
+    b = bands.select(F.col("h").alias("hash_b"), F.col("n").alias("nb"), "band", "bucket")
+    # Sets can't be more alike than their sizes are.
+    alike = F.least("na", "nb") >= F.greatest("na", "nb") * F.lit(threshold)
+    candidates = a.join(b, ["band", "bucket"]).where((F.col("hash_a") < F.col("hash_b")) & alike).select("hash_a", "hash_b").distinct()
+    left = docs.select(F.col("h").alias("hash_a"), F.col("text").alias("ta"))
+    right = docs.select(F.col("h").alias("hash_b"), F.col("text").alias("tb"))
+    scored = candidates.join(left, "hash_a").join(right, "hash_b").select(
+        "hash_a", "hash_b", shingles(F.col("ta")).alias("sa"), shingles(F.col("tb")).alias("sb")
+    )
     inter = F.size(F.array_intersect("sa", "sb"))
     union = F.size("sa") + F.size("sb") - inter
     out = scored.select("hash_a", "hash_b", (inter / union).cast("double").alias("similarity"))

@@ -13,19 +13,15 @@ from pyspark.sql import types as T
 
 from qa_analytics.schemas import ENVELOPE, RECORD_FIELDS
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(ENVELOPE.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
-
-# Column labels and description the Q&A envelopes carry (Korean labels of the six record fields).
-DEFAULT_DESC = "지식인 주관적 텍스트 추출"
+# Description and column labels of the envelopes when the caller gives none.
+DEFAULT_DESC = "Questions and expert answers of one day"
 DEFAULT_LABELS = {
-    "qus_title": "질문제목",
-    "qus_dir": "카테고리",
-    "qus_doc_id": "의사_고유번호",
-    "qus_doc": "의사이름",
-    "qus_content": "질문내용",
-    "qus_answer": "답변",
+    "qus_title": "Question title",
+    "qus_dir": "Board category",
+    "qus_doc_id": "Doctor id",
+    "qus_doc": "Doctor name",
+    "qus_content": "Question text",
+    "qus_answer": "Answer text",
 }
 
 
@@ -39,11 +35,19 @@ def _strict_date(text: Column) -> Column:
 
 
 def parse_envelopes(files: DataFrame, content: str = "content") -> DataFrame:
-    """Adds ``env`` (the parsed envelope), ``ok``, ``meta_day`` and ``reason`` to each file row."""
-    parsed = files.withColumn("_env", F.from_json(F.col(content), _PARSE_SCHEMA, _PARSE_OPTIONS))
+    """Adds ``env`` (the parsed envelope), ``ok``, ``meta_day`` and ``reason`` to each file row.
+
+    A file must be one JSON object and nothing else. The parser stops after the
+    first value, so the content is read as an array with an empty object behind
+    it: only a single object gives an array of two.
+    """
+    listed = F.from_json(
+        F.concat(F.lit("["), F.col(content), F.lit(",{}]")), T.ArrayType(ENVELOPE), {"allowSingleQuotes": "false"}
+    )
+    parsed = files.withColumn("_listed", listed).withColumn("_env", F.when(F.size("_listed") == 2, F.col("_listed")[0]))
     meta_day = _strict_date(F.col("_env.meta.std_day"))
     reason = (
-        F.when(F.col("_env").isNull() | F.col(f"_env.{_CORRUPT}").isNotNull(), F.lit("unparsable"))
+        F.when(F.col("_env").isNull(), F.lit("unparsable"))
         .when(F.col("_env.data").isNull(), F.lit("data_not_a_list"))
         .when(meta_day.isNull(), F.lit("bad_meta_std_day"))
     )
@@ -51,8 +55,8 @@ def parse_envelopes(files: DataFrame, content: str = "content") -> DataFrame:
         parsed.withColumn("reason", reason)
         .withColumn("ok", F.col("reason").isNull())
         .withColumn("meta_day", F.when(F.col("ok"), meta_day))
-        .withColumn("env", F.when(F.col("ok"), F.col("_env").dropFields(_CORRUPT)))
-        .drop("_env")
+        .withColumn("env", F.when(F.col("ok"), F.col("_env")))
+        .drop("_env", "_listed")
     )
 
 

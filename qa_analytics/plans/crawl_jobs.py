@@ -229,8 +229,9 @@ def daily_qa_extraction(
     rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("std_day").parquet(
         out_root + "quarantine"
     )
-    write_envelopes(build_envelopes(recs, chunk_by=["page_no"], order_by=["page_no", "row_no"]), out_root)
-    return recs
+    # The URL names board and page, so an envelope stays as small as a page however many boards there are.
+    write_envelopes(build_envelopes(recs, chunk_by=["url"], order_by=["row_no"]), out_root)
+    return recs.select(*X.OUTPUT)
 
 
 def extraction_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
@@ -247,10 +248,11 @@ def detail_answer_revisions(spark: SparkSession, root: str) -> DataFrame:
     page fetched very often is combined map-side. A fetch with no assemblable
     answer counts as its own answer version.
     """
-    fetches = _details(spark, root).where(F.col("status") == R.OK).dropDuplicates(["response_id"])
+    fetches = _details(spark, root).where(F.col("status") == R.OK)
     parts = fetches.select("std_day", "url", "response_id", "fetched_at", extract_detail(F.col("body")).alias("d"))
     answer = tx.assemble_answer(tx.choose_paragraphs(F.col("d.editor"), F.col("d.legacy")))
-    answers = parts.select("std_day", "url", "response_id", "fetched_at", answer.alias("qus_answer"))
+    # Rows landed twice are dropped after parsing, so page bodies are not shuffled.
+    answers = parts.select("std_day", "url", "response_id", "fetched_at", answer.alias("qus_answer")).dropDuplicates(["response_id"])
     order = F.struct("fetched_at", "response_id")
     revisions = answers.groupBy("std_day", "url").agg(
         F.count(F.lit(1)).alias("n_fetches"),

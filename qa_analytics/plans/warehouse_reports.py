@@ -297,10 +297,10 @@ def question_topic_clusters(spark: SparkSession, root: str, k: int = 8) -> DataF
     rows = warehouse_dedup(_archive(spark, root))
     content = F.when(F.col("qus_content") != F.lit(NO_CONTENT), F.col("qus_content"))
     text = F.concat_ws(" ", F.coalesce("qus_title", F.lit("")), F.coalesce(content, F.lit("")))
-    # The vectorizer, IDF and k-means each read the questions; they are built once.
+    # IDF, k-means and the term counts each read the questions; they are built once.
     checkpoint_root(spark)
     questions = rows.select("std_day", "qus_doc_id", text.alias("text")).checkpoint()
-    _, summary = models.topic_clusters(spark, questions, k=k)
+    _, summary = models.topic_clusters(questions, k=k)
     return summary.select("topic", "n_questions", "top_terms")
 
 

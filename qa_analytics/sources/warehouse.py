@@ -9,8 +9,9 @@ Connection details always come from the caller. Every change is one write:
   ``std_day`` partitions (dynamic partition overwrite, each partition swapped
   as a unit); a JDBC table has no per-day replace in Spark's writer, so its
   full merged contents are staged and the table is overwritten.
-- ``read_ranges`` reads in parallel ranges of one column, with a separate range
-  for NULLs, so no row is lost or repeated whatever the value distribution.
+- ``read_ranges`` reads a JDBC table in parallel ranges of one column, with a
+  separate range for NULLs, so no row is lost or repeated whatever the value
+  distribution. A file table is one scan, which Spark splits by size.
 """
 
 from __future__ import annotations
@@ -122,38 +123,42 @@ def _literal(value) -> str:
     return repr(value)
 
 
-def range_predicates(sample: DataFrame, column: str, ranges: int, sample_size: int = 10_000, seed: int = 7) -> list[str]:
+def range_predicates(sample: DataFrame, column: str, ranges: int, bounds: list | None = None, sample_size: int = 10_000, seed: int = 7) -> list[str]:
     """WHERE clauses splitting ``column`` into ``ranges`` value ranges plus one for NULLs.
 
-    Boundaries are quantiles of a bounded random sample of the non-null values,
-    so they follow the distribution; a value that holds many rows stays inside
-    one range. The clauses cover every row exactly once.
+    ``bounds`` gives the boundaries in the table's own order; nothing is read then.
+    Otherwise they are quantiles of about ``sample_size`` random non-null values, so
+    they follow the distribution; a value that holds many rows stays inside one
+    range. The clauses cover every row exactly once.
     """
+    if bounds:
+        return _between(column, bounds)
     values = sample.select(column).where(F.col(column).isNotNull())
     total = values.count()
     if total == 0 or ranges <= 1:
         return ["1 = 1"] if ranges <= 1 else [f"{column} IS NOT NULL", f"{column} IS NULL"]
     fraction = min(1.0, sample_size / total)
-    picked = sorted(r[0] for r in values.sample(False, fraction, seed).limit(sample_size).collect())
+    picked = sorted(r[0] for r in values.sample(False, fraction, seed).collect())
+    if not picked:
+        return [f"{column} IS NOT NULL", f"{column} IS NULL"]
     bounds = []
     for i in range(1, ranges):
         b = picked[min(len(picked) - 1, i * len(picked) // ranges)]
         if not bounds or b > bounds[-1]:
             bounds.append(b)
+    return _between(column, bounds)
+
+
+def _between(column: str, bounds: list) -> list[str]:
     preds = [f"{column} < {_literal(bounds[0])}"]
     preds += [f"{column} >= {_literal(lo)} AND {column} < {_literal(hi)}" for lo, hi in zip(bounds, bounds[1:])]
     preds += [f"{column} >= {_literal(bounds[-1])}", f"{column} IS NULL"]
     return preds
 
 
-def read_ranges(spark: SparkSession, target: Table, column: str, ranges: int = 8) -> DataFrame:
-    """The whole table read as one task per range of ``column``."""
-    preds = range_predicates(read(spark, target), column, ranges)
-    if isinstance(target, JdbcTable):
-        return spark.read.jdbc(target.url, target.table, predicates=preds, properties=target.properties)
-    base = read(spark, target)
-    parts = [base.where(p) for p in preds]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def read_ranges(spark: SparkSession, target: Table, column: str, ranges: int = 8, bounds: list | None = None) -> DataFrame:
+    """The whole table read in parallel: one task per range of ``column`` over JDBC, one scan of a file table."""
+    if isinstance(target, FileTable):
+        return read(spark, target)
+    preds = range_predicates(read(spark, target), column, ranges, bounds)
+    return spark.read.jdbc(target.url, target.table, predicates=preds, properties=target.properties)

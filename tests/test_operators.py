@@ -70,12 +70,19 @@ def test_parse_sets_aside_bad_files_and_empty_data_gives_no_rows(spark):
         (4, "/l/d.json", json.dumps({"meta": {"std_day": "02/03/2024"}, "data": []})),
         (5, "/l/e.json", json.dumps({"meta": {"std_day": "2024-02-03"}, "data": "oops"})),
     ]
+    one, other = files[0][2], files[1][2]
+    # Made-up contents that hold more than one object, or something else.
+    joined = [one + other, one + "," + other, one + " tail", one + "]", f"[{one}]", one.replace('"', "'"), one[:-1], "null", "", None]
+    files += [(10 + i, "/l/f.json", text) for i, text in enumerate(joined)]
+    files.append((6, "/l/g.json", other.replace('"cols": {}', '"cols": "text"')))
     parsed = E.parse_envelopes(spark.createDataFrame(files, "file_id long, path string, content string"))
     status = {r.file_id: (r.ok, r.reason) for r in parsed.select("file_id", "ok", "reason").collect()}
     assert status[1] == (True, None) and status[2] == (True, None)
     assert status[3] == (False, "unparsable")
     assert status[4] == (False, "bad_meta_std_day")
-    assert status[5][0] is False
+    assert status[5] == (False, "data_not_a_list")
+    assert status[6] == (True, None)
+    assert all(status[10 + i] == (False, "unparsable") for i in range(len(joined)))
     flat = E.flatten(parsed).collect()
     assert [(r.file_id, r.pos, r.qus_title) for r in sorted(flat, key=lambda r: r.pos)] == [(1, 0, "x"), (1, 1, "y")]
 

@@ -9,6 +9,7 @@ from qa_analytics.operators import registry as G
 from qa_analytics.plans import crawl_jobs, registry_jobs, warehouse_jobs
 from qa_analytics.sources import warehouse as WH
 from qa_analytics.sources.storage import path_exists, work_dir
+from qa_analytics.streaming import qa_stream
 
 
 def test_registry_exports_run_twice_into_one_folder(spark, data_dir):
@@ -79,3 +80,22 @@ def test_a_response_without_status_has_no_body(spark):
 def test_every_board_is_planned(spark):
     pages = spark.range(12000).selectExpr("date'2022-10-17' std_day", "concat('/l?dirId=', id, '&page=1') url")
     assert crawl_jobs.request_plan(pages, pages=1).count() == 12000
+
+
+def test_a_retry_clears_the_rejects_of_its_day(spark, data_dir):
+    out, day = work_dir(spark, "retry"), dt.date(2022, 10, 17)
+    listing = (day, 1, "/l?dirId=1&page=1")
+    schema = "response_id long, std_day date, page_no int, url string, status int, fetched_at timestamp_ntz, body string"
+
+    def land(response_id, status, body):
+        row = (response_id, *listing, status, dt.datetime(2022, 10, 17, response_id), body)
+        spark.createDataFrame([row], schema).write.mode("append").partitionBy("std_day").parquet(f"{out}/responses/listing")
+        qa_stream.extract_days(spark, out, [day])
+        return [r.reason for r in qa_stream.quarantine(spark, out).collect()]
+
+    details = spark.read.parquet(f"{data_dir}/sf0.001/detail_pages.parquet").limit(0)
+    details.write.parquet(f"{out}/responses/detail")
+    assert land(1, 500, None) == ["listing_page_failed"]
+    # Made-up page with an empty list.
+    assert land(2, 200, '<table><tbody id="au_board_list"></tbody></table>') == []
+    assert qa_stream.records(spark, out).count() == 0

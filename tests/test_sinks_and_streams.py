@@ -68,6 +68,10 @@ def test_range_read_loses_and_repeats_nothing(spark):
     WH.append(spark.createDataFrame(rows, SCHEMA), target)
     got = WH.read_ranges(spark, target, "qus_doc_id", ranges=5)
     assert Counter(r.qus_doc_id for r in got.collect()) == Counter(ids)
+    table = WH.read(spark, target)
+    for bounds in (None, ["a", "k010", "k020"]):
+        parts = [table.where(p).collect() for p in WH.range_predicates(table, "qus_doc_id", 5, bounds)]
+        assert Counter(r.qus_doc_id for part in parts for r in part) == Counter(ids)
 
 
 def test_envelope_json_round_trip_keeps_text_and_nulls(spark):

@@ -94,6 +94,7 @@ def build_envelopes(
     chunk_by: list[str] | None = None,
     order_by: list[str] | None = None,
     max_records: int = 5000,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Nest each day's records into envelopes ``(std_day, chunk, meta, data)``.
 
@@ -105,6 +106,9 @@ def build_envelopes(
     per-day count or day-wide ordering is needed.
     Within an envelope, records follow ``order_by`` when given. Flattening the
     envelopes of a day gives back exactly its records as a bag.
+
+    Days without records get no envelope, unless ``days(std_day)`` names them: then
+    they get one with an empty ``data``.
     """
     labels = labels or DEFAULT_LABELS
     order_by = order_by or []
@@ -119,7 +123,13 @@ def build_envelopes(
     else:
         data = F.collect_list(rec)
     cols = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
-    return chunked.groupBy("std_day", "chunk").agg(data.alias("data")).select(
+    nested = chunked.groupBy("std_day", "chunk").agg(data.alias("data"))
+    if days is not None:
+        empty = days.select("std_day").distinct().join(records.select("std_day").distinct(), "std_day", "left_anti")
+        nested = nested.unionByName(
+            empty.select("std_day", F.lit(0).cast("long").alias("chunk"), F.array().cast(nested.schema["data"].dataType).alias("data"))
+        )
+    return nested.select(
         "std_day",
         "chunk",
         F.struct(

@@ -34,7 +34,7 @@ _OPTS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSing
 
 
 def page_index(url: Column) -> Column:
-    return F.regexp_extract(url, r"[?&]pIndex=(\d+)", 1).cast("int")
+    return F.regexp_extract(url, r"[?&]pIndex=(\d+)", 1).try_cast("int")
 
 
 def parse_payloads(responses: DataFrame, root_key: str = ROOT_KEY) -> DataFrame:
@@ -67,6 +67,36 @@ def parse_payloads(responses: DataFrame, root_key: str = ROOT_KEY) -> DataFrame:
     )
 
 
+def completeness(responses: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per (std_day, series): facilities announced and received, missing pages, and whether all arrived.
+
+    ``latest`` holds the parsed payload that counts for each day and URL. URLs
+    without a page number and page size of at least one are left out.
+    """
+    def paged(df: DataFrame) -> DataFrame:
+        number = {c: F.regexp_extract("url", rf"[?&]{c}=(\d+)(?:&|$)", 1).try_cast("int") for c in ("pIndex", "pSize")}
+        return df.withColumns({
+            "page": number["pIndex"], "page_size": number["pSize"],
+            "series": F.regexp_replace("url", r"&pIndex=\d+(?=&|$)", ""),
+        }).where((F.col("page") >= 1) & (F.col("page_size") >= 1))
+
+    requested = paged(responses.select("std_day", "url")).select("std_day", "series").distinct()
+    arrived = paged(latest).groupBy("std_day", "series").agg(
+        F.max("total").alias("expected"),
+        F.sum("n_rows").alias("received"),
+        F.max("page_size").alias("page_size"),
+        F.collect_set(F.when(F.col("n_rows") > 0, F.col("page"))).alias("pages"),
+    )
+    last = F.ceil(F.col("expected") / F.col("page_size")).cast("int")
+    planned = F.when(last >= 1, F.sequence(F.lit(1), last)).when(last < 1, F.array().cast("array<int>"))
+    received = F.coalesce("received", F.lit(0))
+    return requested.join(arrived, ["std_day", "series"], "left").select(
+        "std_day", "series", "expected", received.alias("received"),
+        F.array_except(planned, "pages").alias("missing_pages"),
+        F.coalesce(received == F.col("expected"), F.lit(False)).alias("complete"),
+    )
+
+
 def registry_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """One row per facility entry of payloads with rows: ``pos`` 0-based and ``fields`` map."""
     return parsed.where(F.col("outcome") == "rows").select(

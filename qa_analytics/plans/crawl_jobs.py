@@ -16,7 +16,7 @@ from qa_analytics.operators.graph import connected_components, star_edges
 from qa_analytics.sources import responses as R
 from qa_analytics.sources.envelopes import write_envelopes
 from qa_analytics.sources.storage import path_exists, work_dir
-from qa_analytics.sources.tables import load, rebalanced_by
+from qa_analytics.sources.tables import load
 
 PAGES = 99
 # Query suffix of every listing URL: the fixed time 14:51:20, percent-encoded, then the page parameter.
@@ -33,7 +33,7 @@ def _details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def board_of(url) -> F.Column:
-    return F.regexp_extract(url, r"[?&]dirId=(\d+)", 1).cast("int")
+    return F.regexp_extract(url, r"[?&]dirId=(\d+)", 1).try_cast("int")
 
 
 def request_plan(listing_pages: DataFrame, pages: int = PAGES) -> DataFrame:
@@ -94,14 +94,16 @@ def response_status_check(spark: SparkSession, root: str, mode: str = "quarantin
 def listing_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every row of every usable listing page with its raw cells."""
     return L.listing_rows(L.parsed_listings(_listings(spark, root))).select(
-        "std_day", "page_no", "row_no", "href", "qus_title", "qus_dir", "doctor_href", "qus_doc", "answered_text"
+        "std_day", "page_no", "url", "row_no", "href", "qus_title", "qus_dir", "doctor_href", "qus_doc", "answered_text"
     )
 
 
 def recent_listing_rows(spark: SparkSession, root: str) -> DataFrame:
     """Listing rows passing the recency test, with detail URL and doctor id."""
     rows = L.recent_rows(L.listing_rows(L.parsed_listings(_listings(spark, root))))
-    return rows.select("std_day", "page_no", "row_no", "qus_title", "qus_dir", "qus_doc_id", "qus_doc", "answered_text", "detail_url")
+    return rows.select(
+        "std_day", "page_no", "url", "row_no", "qus_title", "qus_dir", "qus_doc_id", "qus_doc", "answered_text", "detail_url"
+    )
 
 
 def detail_parts(spark: SparkSession, root: str) -> DataFrame:
@@ -183,17 +185,21 @@ def _on_days(table: DataFrame, days: list | None) -> DataFrame:
 def extract(
     spark: SparkSession, root: str, stage: str | None = None, days: list | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Records and rejects of the Q&A extraction over all crawled days, or over ``days``, staged once.
+    """Records and rejects of the Q&A extraction over all crawled days, or over ``days``."""
+    return extract_pages(_on_days(_listings(spark, root), days), _on_days(_details(spark, root), days), stage)
+
+
+def extract_pages(listings: DataFrame, details: DataFrame, stage: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Records and rejects of the given listing and detail responses, staged once.
 
-    Parsed listings and classified rows are written as day-partitioned tables in
-    the shared folder, so records, quarantine and per-day envelopes all come
-    from one parse and later per-day reads prune to their day.
+    Parsed listings and classified rows are written to the shared folder, so
+    records, quarantine and envelopes all come from one parse.
     """
+    spark = listings.sparkSession
     stage = stage or work_dir(spark, "qa_extraction")
-    listings = _on_days(_listings(spark, root), days)
-    rebalanced_by(L.parsed_listings(listings), "std_day").write.partitionBy("std_day").parquet(f"{stage}/listings")
+    L.parsed_listings(listings).write.parquet(f"{stage}/listings")
     parsed = spark.read.parquet(f"{stage}/listings")
-    rebalanced_by(X.classify(parsed, _on_days(_details(spark, root), days)), "std_day").write.partitionBy("std_day").parquet(f"{stage}/classified")
+    X.classify(parsed, details).write.parquet(f"{stage}/classified")
     classified = spark.read.parquet(f"{stage}/classified")
     rejects = X.row_rejects(classified).unionByName(X.page_rejects(listings, parsed))
     return X.records(classified), rejects

@@ -45,12 +45,25 @@ def registry_column_discovery(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _usable_rows(spark: SparkSession, root: str) -> DataFrame:
+def _latest_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed payload of the latest successful response per day and URL."""
     responses = _responses(spark, root)
     best = usable(responses, ["std_day", "url"], F.lit(True), "_u", "request_id").select("request_id")
     latest = responses.join(best, "request_id", "left_semi")
-    parsed = G.parse_payloads(latest).withColumn("page_index", G.page_index(F.col("url")))
-    return G.registry_rows(parsed, ["request_id", "std_day", "page_index"])
+    return G.parse_payloads(latest).withColumn("page_index", G.page_index(F.col("url")))
+
+
+def _usable_rows(spark: SparkSession, root: str) -> DataFrame:
+    return G.registry_rows(_latest_payloads(spark, root), ["request_id", "std_day", "page_index"])
+
+
+def registry_snapshot_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and request series, whether all announced facilities arrived, and the pages that did not.
+
+    A series is one request with its page number left out. Missing pages would
+    otherwise look like closed facilities in the change report.
+    """
+    return G.completeness(_responses(spark, root), _latest_payloads(spark, root))
 
 
 def registry_table(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def publish_parts(spark: SparkSession, staged: str, column: str, target: Callable[[str], str]) -> list[str]:
+    """Renames the ``column=value`` folders of a table this run has just written to ``target(value)``.
+
+    If any target exists, none is renamed and ``FileExistsError`` is raised. The
+    staging folder is removed either way. Returns the targets in order.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(staged)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        prefix = f"{column}="
+        parts = {
+            target(p.getName().removeprefix(prefix)): p
+            for p in (status.getPath() for status in files.listStatus(folder)) if p.getName().startswith(prefix)
+        }
+        taken = sorted(t for t in parts if path_exists(spark, t))
+        if taken:
+            raise FileExistsError(f"path already exists: {', '.join(taken)}")
+        for path, part in sorted(parts.items()):
+            if not files.rename(part, spark._jvm.org.apache.hadoop.fs.Path(path)):
+                raise OSError(f"could not rename {part} to {path}")
+        return sorted(parts)
+    finally:
+        files.delete(folder, True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/qa_analytics/{name}-{uuid.uuid4().hex[:12]}"

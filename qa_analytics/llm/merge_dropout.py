@@ -1,21 +1,26 @@
 """Subword encoding with seeded merge-dropout, and its lossless decoding.
 
 A merge-type vocabulary builds a word from characters by merging, best score
-first. Here an agenda holds the candidate merges, and each is skipped with a given
-probability, decided by a hash, keyed by the seed, of variant, word and place. So the
-same word is split in various ways across documents, which makes a model robust
-to segmentation, while the same seed always gives the same ids again.
+first. Here each merge is skipped with a given probability when its turn comes.
+The skips are drawn anew for every occurrence of a word, from a hash of the seed,
+the document and the word's place in it. So a word is split in ever different ways,
+within a document too, which makes a model robust to segmentation, while the same
+seed always gives the same ids again.
+
+The ids of a word depend only on which turns were skipped. They are remembered by
+word and skipped turns, so that most draws end in a lookup instead of new merges.
 
 Text is not normalised: decoding the ids gives back the exact text.
 """
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,16 +33,37 @@ from qa_analytics.sources.tables import load
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 17
-#: Segmentations a word can have; a document uses one of them throughout.
-VARIANTS = 2
-CACHE_WORDS = 800_000
+#: Splits that a worker remembers, and the longest words that it remembers them of.
+CACHE_SPLITS = 800_000
+CACHE_CHARS = 16
 SPACE = "▁"
+NEVER = 1 << 16
 
 # Runs of letters and runs of other characters, each with the spaces before it; and whole words.
 _FINE = re.compile(r" *[^\W\d_²]+| *(?:(?! )[\W\d_²])+| +")
 _COARSE = re.compile(" *[^ ]+| +")
 
 
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """SplitMix64: the next well-mixed 64-bit number after each of ``x``."""
+    x = x + np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+class _Made(dict):
+    """A dictionary that makes what it lacks."""
+
+    def __init__(self, make) -> None:
+        super().__init__()
+        self._make = make
+
+    def __missing__(self, key):
+        value = self[key] = self._make(key)
+        return value
+
+
 class MergeDropout:
     """Encoder and decoder over the pieces of a SentencePiece BPE model with byte fallback."""
 
@@ -60,61 +86,129 @@ class MergeDropout:
         # Texts may be cut where no piece of the vocabulary reaches across; shorter cuts repeat more often.
         fine = all(len(_FINE.findall(piece)) == 1 for piece in self.rank)
         self._cut = _FINE if fine else _COARSE
-        self._limit = round(dropout * 256)
-        self._key = str(seed).encode()
-        self._known: dict[tuple[int, str], bytes] = {}
-
-    def _merged(self, variant: int, word: str) -> list[str]:
-        """Pieces of a word after all merges that its keyed hash lets pass."""
-        rank, limit, size = self.rank, self._limit, len(word)
-        # One byte of the hash for each candidate merge, chosen by where it begins and how long it is.
-        name = f"{variant} {word}".encode("utf-8", "surrogatepass")
-        drawn = hashlib.blake2b(name, key=self._key).digest() if limit else b""
+        # Pieces by number: what each two neighbours merge into. Merging goes by score.
+        order = sorted(self.rank, key=self.rank.__getitem__)
+        self._place = {piece: i for i, piece in enumerate(order)}
+        self._by_place = array("H", map(self.ids.__getitem__, order))
+        self._merge = {
+            self._place[piece[:i]] << 16 | self._place[piece[i:]]: self._place[piece]
+            for piece in order for i in range(1, len(piece))
+            if piece[:i] in self._place and piece[i:] in self._place
+        }
+        self._seed = seed
+        # A number below the k-th bound lets k merges or more pass before the next skip.
+        bounds = []
+        while 0 < dropout and (bound := int((1 - dropout) ** (len(bounds) + 1) * 2**64)):
+            bounds.append(bound)
+        self._bounds = np.array(bounds[::-1], dtype=np.uint64)
+        self._drops = dropout > 0
+        self._forget()
+
+    def _forget(self) -> None:
+        """Starts with no remembered splits; number 0 stands for words that are not remembered."""
+        # Strings and bytes only: Python's garbage collector would walk through containers again and again.
+        self._ids, self._turns, self._words, self._skips = [b""], array("q", [0]), [""], [b""]
+        self._whole, self._skipped = _Made(self._first), _Made(self._skip)
+
+    def _first(self, word: str) -> int:
+        """Number of the split without skips; zero for long words and those with characters outside the vocabulary."""
+        short = len(word) <= CACHE_CHARS and all(map(self._place.__contains__, word))
+        return self._split(word, b"") if short else 0
+
+    def _skip(self, key: int) -> int:
+        """Number of the split that leaves split ``key >> 16`` by skipping turn ``key & 0xFFFF``."""
+        before = key >> 16
+        return self._split(self._words[before], self._skips[before] + bytes([key & 0xFFFF]))
+
+    def _split(self, word: str, skips: bytes) -> int:
+        """Number of a new split: all merges of a short word but those whose turns are skipped."""
+        merged, parts, turn = self._merge.get, [*map(self._place.__getitem__, word)], 0
+        pairs = [merged(a << 16 | b, NEVER) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := min(pairs)) < NEVER:
+            i = pairs.index(best)
+            if turn in skips:
+                pairs[i] = NEVER
+            else:
+                parts[i] = best
+                del parts[i + 1], pairs[i]
+                if i:
+                    pairs[i - 1] = merged(parts[i - 1] << 16 | best, NEVER)
+                if i < len(pairs):
+                    pairs[i] = merged(best << 16 | parts[i + 1], NEVER)
+            turn += 1
+        self._ids.append(array("H", map(self._by_place.__getitem__, parts)).tobytes())
+        self._turns.append(turn)
+        self._words.append(word)
+        self._skips.append(skips)
+        return len(self._ids) - 1
+
+    def _long(self, word: str, state: np.ndarray) -> bytes:
+        """Ids of a long word, whose skips are drawn from ``state`` on; its time is nearly linear in its length."""
+        rank, size, turn = self.rank, len(word), 0
+        skip, state = self._passed(state), state.copy()
         parts: list[str] = list(word)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
-        agenda = []
-        for a in range(size - 1):
-            both = word[a : a + 2]
-            if both in rank and not (limit and drawn[(31 * a + 2) & 63] < limit):
-                agenda.append((rank[both], a, both))
+        agenda = [(rank[word[a : a + 2]], a, word[a : a + 2]) for a in range(size - 1) if word[a : a + 2] in rank]
         heapq.heapify(agenda)
         while agenda:
             _, a, both = heapq.heappop(agenda)
             b = after[a]
             if b >= size or not parts[a] or parts[a] + parts[b] != both:
                 continue
+            turn += 1
+            if self._drops and turn > skip[0]:
+                state = _mixed(state)
+                skip = turn + self._passed(state)
+                continue
             parts[a], parts[b] = both, ""
             c = after[a] = after[b]
             if c < size:
                 before[c] = a
             for left, right in ((a, c), (before[a], a)):
-                if left >= 0 and right < size:
-                    both = parts[left] + parts[right]
-                    if both in rank and not (limit and drawn[(31 * left + len(both)) & 63] < limit):
-                        heapq.heappush(agenda, (rank[both], left, both))
-        return [p for p in parts if p]
+                if left >= 0 and right < size and (both := parts[left] + parts[right]) in rank:
+                    heapq.heappush(agenda, (rank[both], left, both))
+        return self._spelled([p for p in parts if p])
 
-    def _word(self, variant: int, word: str) -> bytes:
+    def _spelled(self, pieces: list[str]) -> bytes:
         out: list[int] = []
-        for piece in self._merged(variant, word):
+        for piece in pieces:
             # A literal word-boundary sign is kept apart from a space by spelling it in bytes.
             known = self.ids.get(piece)
             if known is None:
                 out.extend(self.ids[f"<0x{b:02X}>"] for b in piece.encode("utf-8", "surrogatepass"))
             else:
                 out.append(known)
-        return np.array(out, dtype=np.uint16).tobytes()
-
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
-        """Ids of a text, which is given a leading space as every word has one."""
-        known, out = self._known, []
-        if len(known) > CACHE_WORDS:
-            known.clear()
-        for word in self._cut.findall(" " + text):
-            ids = known.get((variant, word))
-            if ids is None:
-                ids = known[variant, word] = self._word(variant, word)
-            out.append(ids)
+        return array("H", out).tobytes()
+
+    def _passed(self, state: np.ndarray) -> np.ndarray:
+        """How many merges pass before the next skip, drawn from each number."""
+        return len(self._bounds) - np.searchsorted(self._bounds, state, side="right")
+
+    def encode(self, text: str, document: object = None) -> np.ndarray:
+        """Ids of a text, which is given a leading space as every word has one.
+
+        ``document`` names the text: another name gives other skips.
+        """
+        if len(self._ids) > CACHE_SPLITS:
+            self._forget()
+        words = self._cut.findall(" " + text)
+        split = np.fromiter(map(self._whole.__getitem__, words), np.int64, len(words))
+        first = np.uint64(xxhash.xxh64_intdigest(str(document), self._seed))
+        state = _mixed(_mixed(np.arange(len(words), dtype=np.uint64)) ^ first)
+        if self._drops:
+            at, turn, drawn = np.arange(len(words)), self._passed(state), state
+            while True:
+                # Those whose next skip comes before their merges end.
+                more = turn < np.frombuffer(self._turns, np.int64)[split[at]]
+                at, turn, drawn = at[more], turn[more], _mixed(drawn[more])
+                if not len(at):
+                    break
+                keys = (split[at] << 16 | turn).tolist()
+                split[at] = np.fromiter(map(self._skipped.__getitem__, keys), np.int64, len(keys))
+                turn = turn + 1 + self._passed(drawn)
+        out = list(map(self._ids.__getitem__, split.tolist()))
+        for i in np.flatnonzero(split == 0).tolist():
+            out[i] = self._long(words[i], state[i : i + 1])
         return np.frombuffer(b"".join(out), dtype=np.uint16)
 
     def decode(self, ids) -> str:
@@ -122,6 +216,12 @@ class MergeDropout:
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
+@lru_cache(maxsize=1)
+def _coder(model_path: str, dropout: float, seed: int) -> MergeDropout:
+    """One encoder for all tasks of a worker, so that they share what it remembers."""
+    return MergeDropout(model_path, dropout, seed)
+
+
 def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT, seed: int = SEED) -> DataFrame:
     """``docs(doc_id, text)`` -> ``(doc_id, n_ids, ids, lossless)``, one row per input row.
 
@@ -130,15 +230,12 @@ def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT,
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = MergeDropout(model_path, dropout, seed)
+        coder = _coder(model_path, dropout, seed)
         for b in batches:
             for at in range(0, len(b), 1000):
                 part = b.iloc[at : at + 1000]
                 texts = [t or "" for t in part["text"]]
-                ids = [
-                    coder.encode(t, xxhash.xxh64_intdigest(str(d), seed) % VARIANTS)
-                    for d, t in zip(part["doc_id"], texts)
-                ]
+                ids = [coder.encode(t, d) for d, t in zip(part["doc_id"], texts)]
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].to_numpy(),
                     "n_ids": [len(i) for i in ids],

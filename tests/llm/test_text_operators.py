@@ -56,6 +56,20 @@ def test_dropout_encoding_is_lossless_and_seeded(spark, odd, tokenizers):
     assert ids[2] == merge_dropout.MergeDropout(path, 0.3, 2).encode(text).tolist()
 
 
+def test_each_occurrence_of_a_word_is_split_anew(tokenizers, monkeypatch):
+    path = f"{tokenizers}/{merge_dropout.MODEL_FILE}"
+    coder = merge_dropout.MergeDropout(path)
+    text = "considerations " * 2000
+    ids = coder.encode(text, 1)
+    pieces = [coder.raw[i].decode() for i in ids.tolist()]
+    splits = "|".join(pieces).split("| ")
+    assert len(set(splits)) > 20 and coder.decode(ids.tolist()) == text
+    assert ids.tolist() != coder.encode(text, 2).tolist()
+    # Remembered and unremembered words are split alike.
+    monkeypatch.setattr(merge_dropout, "CACHE_CHARS", 0)
+    assert merge_dropout.MergeDropout(path).encode(text, 1).tolist() == ids.tolist()
+
+
 def test_pseudonyms_keep_format_and_links(spark, odd):
     # Made-up personal data.
     texts = [

@@ -34,6 +34,8 @@ from qa_analytics.sources.tables import load
 WINDOW = 2048
 END_ID = 1
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+#: Crawled text can hold this mark; the vocabulary gives it an id of its own, beside the ranked tokens.
+TEXT_END, TEXT_END_ID = "<|endoftext|>", 50256
 #: How the byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -67,6 +69,7 @@ class WordCachingEncoder(dict):
             "words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
         self._most = cache_words
+        self._text_end = np.uint16(TEXT_END_ID).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self[chunk] = np.array(self._encoding.encode_ordinary(chunk), dtype=np.uint16).tobytes()
@@ -75,7 +78,8 @@ class WordCachingEncoder(dict):
     def encode(self, text: str) -> np.ndarray:
         if len(self) > self._most:
             self.clear()
-        return np.frombuffer(b"".join(map(self.__getitem__, _CHUNK.findall(text))), dtype=np.uint16)
+        sections = [b"".join(map(self.__getitem__, _CHUNK.findall(part))) for part in text.split(TEXT_END)]
+        return np.frombuffer(self._text_end.join(sections), dtype=np.uint16)
 
 
 def ids_crc32(ids: np.ndarray) -> int:

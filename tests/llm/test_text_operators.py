@@ -16,7 +16,6 @@ def test_pieces_cover_documents_and_fill_sequences(spark, odd, tokenizers):
     path = f"{tokenizers}/{packing.TOKENIZER_FILE}"
     rows = packing.pack_documents(odd, path, window=64).collect()
     whole = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
-    whole.encode_special_tokens = True
     texts = {r.doc_id: r.text or "" for r in odd.collect() if r.doc_id not in (1, None)}
     for doc_id, text in texts.items():
         ids = np.array(whole.encode(text, add_special_tokens=False).ids + [1])

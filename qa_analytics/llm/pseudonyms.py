@@ -26,13 +26,37 @@ DEMO_KEY = "demonstration key"
 ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-PHONE = r"\+\d{1,3} ?\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+#: North American layouts with and without country code, then other countries' numbers of 8 to 15 digits.
+PHONE = "|".join([
+    r"\+\d{1,3} ?\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    r"\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
+    r"(?<![\d.-])(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4}(?![\d-])",
+    r"\+[2-9]\d{0,2}(?:\.\d{1,4}){3,6}(?!\d)",
+    r"\+[2-9](?:(?! (?:\d{4}-\d\d-|\d+[.:/]\d))[ /-]?\(?\d\)?){7,14}(?!\d)",
+])
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 GROUPED = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
+#: Day, month and year in either order, or the year first with slashes.
+NUMERIC_DATE = r"(?<![\d./-])(?:\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4}|\d{4}/\d{1,2}/\d{1,2})(?![/-]?\d|\.\d)"
+#: All eight groups, or fewer around a double colon; program code such as a::b is none.
+ADDRESS_6 = (
+    r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?=[A-Fa-f:]*\d|(?:[A-Fa-f]+:+){2})(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::"
+    r"(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?)(?![\w:]|\.\d)"
+)
+#: An account number: country, check digits, then groups of four or no groups at all.
+IBAN = (
+    r"\b[A-Z]{2}\d{2}(?=(?: ?[A-Z]){0,4}(?: ?\d){4})"
+    r"(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)\b"
+)
+#: A card number in groups; four years in a row are none.
+CARD = r"(?<![\d-])(?!19|20)(?:\d{4}(?:(?: \d{4}){3}(?: \d{1,3})?|(?:-\d{4}){3}(?:-\d{1,3})?)|\d{4}(?: \d{6} |-\d{6}-)\d{4,5})(?![\d-])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 NUMBER = r"(?<!\d)\d{13,19}(?!\d)"
 SECRET = r"(?<![A-Za-z])(?i:password|passwd|token|secret|api_?key) ?[=:] ?\"?[A-Za-z0-9]{8,}|\bAKIA[0-9A-Z]{16}\b"
-ANY = "|".join([SECRET, EMAIL, PHONE, GROUPED, DATE, ADDRESS, NUMBER])
+ANY = "|".join([SECRET, EMAIL, ADDRESS_6, IBAN, PHONE, CARD, GROUPED, DATE, NUMERIC_DATE, ADDRESS, NUMBER])
 
 #: Dates from this day on for 400 years, which is 189 * 773 days.
 FIRST_DAY = "1801-01-01"
@@ -116,6 +140,60 @@ def _grouped(value: Column, key: str, last: int) -> Column:
     return _let(new, lambda d: _refilled(value, d))
 
 
+def _international(value: Column, key: str) -> Column:
+    """A phone number with its country code kept."""
+    new = permuted_digits(F.regexp_replace(F.regexp_replace(value, r"\D", ""), COUNTRY, ""), key)
+    return _let(new, lambda d: _refilled(value, d))
+
+
+def _card(value: Column, key: str) -> Column:
+    return _let(_number(F.regexp_replace(value, r"\D", ""), key), lambda d: _refilled(value, d))
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Other digits in the same places, with the same remainder modulo 97; letters name country and bank."""
+
+    def remainder(iban: Column) -> Column:
+        turned = F.concat(F.substring(iban, F.lit(5), F.length(iban)), F.substring(iban, 1, 4))
+
+        def add(total: Column, char: Column) -> Column:
+            worth = F.conv(char, 36, 10).cast("int")
+            return (total * F.when(worth > 9, 100).otherwise(10) + worth) % 97
+
+        return F.aggregate(F.filter(F.split(turned, ""), lambda c: c != ""), F.lit(0), add)
+
+    plain = F.regexp_replace(value, " ", "")
+    digits = permuted_digits(F.substring(F.regexp_replace(plain, r"\D", ""), F.lit(3), F.length(plain)), key)
+
+    def checked(d: Column) -> Column:
+        check = F.pmod(remainder(plain) - remainder(_refilled(plain, F.concat(F.lit("00"), d))), F.lit(97))
+        # Check digits run from 02 to 98.
+        both = F.lpad(F.when(check < 2, check + 97).otherwise(check).cast("string"), 2, "0")
+        return _let(F.concat(both, d), lambda new: _refilled(value, new))
+
+    return _let(digits, checked)
+
+
+def _address_6(value: Column, key: str) -> Column:
+    """Another address in full length; its first group, which tells the kind of address, is kept."""
+    sides = F.split(F.lower(value), "::", -1)
+    head, tail = (
+        F.filter(F.split(F.coalesce(F.get(sides, F.lit(i)), F.lit("")), ":"), lambda g: g != "") for i in (0, 1)
+    )
+    groups = F.concat(head, F.array_repeat(F.lit("0"), 8 - F.size(head) - F.size(tail)), tail)
+    side = F.lit(1 << 56)
+
+    def new(full: Column) -> Column:
+        x, y = (F.conv(F.substring(full, at, 14), 16, 10).cast("long") for at in (5, 19))
+        return _let(feistel(x, y, (side, side), F.lit("address 6"), key), lambda p: F.regexp_replace(
+            F.concat(F.substring(full, 1, 4), *[F.lower(F.lpad(F.hex(p[s]), 14, "0")) for s in ("x", "y")]),
+            "(.{4})(?!$)", "$1:",
+        ))
+
+    full = F.array_join(F.transform(groups, lambda g: F.lpad(g, 4, "0")), "")
+    return F.when(F.size(groups) == 8, _let(full, new)).otherwise(value)
+
+
 def _address(value: Column, key: str) -> Column:
     part = F.transform(F.split(value, r"\."), lambda p: p.cast("int"))
     side = F.lit(65536)
@@ -126,14 +204,54 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.forall(part, lambda p: p <= 255), new).otherwise(value)
 
 
-def _date(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
+def _day(text: Column, layout: str) -> Column:
+    return F.datediff(F.try_to_date(text, layout), F.lit(FIRST_DAY).cast("date"))
+
+
+def _on(day: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), day)
+
+
+def _permuted_day(day: Column, key: str) -> Column:
     a, b = DAY_SIDES
     pair = feistel((day / b).cast("int"), day % b, (F.lit(a), F.lit(b)), F.lit("date"), key)
-    new = _let(pair, lambda p: F.date_format(
-        F.date_add(F.lit(FIRST_DAY).cast("date"), (p["x"] * b + p["y"]).cast("int")), "yyyy-MM-dd"
-    ))
-    return F.when(day.between(0, a * b - 1), new).otherwise(value)
+    return _let(pair, lambda p: (p["x"] * b + p["y"]).cast("int"))
+
+
+def _date(value: Column, key: str) -> Column:
+    day = _day(value, "yyyy-MM-dd")
+    new = F.date_format(_on(_permuted_day(day, key)), "yyyy-MM-dd")
+    return F.when(day.between(0, DAY_SIDES[0] * DAY_SIDES[1] - 1), new).otherwise(value)
+
+
+def _numeric_date(value: Column, key: str) -> Column:
+    """A date with dots is read day first, any other month first, or the other way round where only that is a date."""
+    mark, plain = F.regexp_extract(value, "[./-]", 0), F.translate(value, "./", "--")
+
+    def written(day: Column, layout: str) -> Column:
+        padded = layout.replace("d", "dd").replace("M", "MM")
+        text = F.when(F.length(value) == 10, F.date_format(_on(day), padded)).otherwise(F.date_format(_on(day), layout))
+        return F.replace(text, F.lit("-"), mark)
+
+    def read(layout: str, other: str) -> Column:
+        day, swapped = _day(plain, layout), _day(plain, other)
+        # A swapped date has a day over 12, and so must its pseudonym, to be read the same way.
+        late = F.aggregate(
+            F.sequence(F.lit(1), F.lit(60)), _permuted_day(swapped, key),
+            lambda d, _: F.when(F.dayofmonth(_on(d)) > 12, d).otherwise(_permuted_day(d, key)),
+        )
+        last = DAY_SIDES[0] * DAY_SIDES[1] - 1
+        return (
+            F.when(day.between(0, last), _let(_permuted_day(day, key), lambda d: written(d, layout)))
+            .when(day.isNull() & swapped.between(0, last), _let(late, lambda d: written(d, other)))
+            .otherwise(value)
+        )
+
+    days_first, months_first = "d-M-yyyy", "M-d-yyyy"
+    return (
+        F.when(value.rlike(r"^\d{4}"), read("yyyy-M-d", "yyyy-M-d"))
+        .when(mark == ".", read(days_first, months_first)).otherwise(read(months_first, days_first))
+    )
 
 
 def _masked(value: Column, key: str) -> Column:
@@ -162,8 +280,11 @@ def pseudonym(value: Column, key: str) -> Column:
     secret = F.concat(label, _masked(F.substring(value, F.length(label) + 1, F.length(value)), key))
     email = F.concat(_masked(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1))
     kinds = [
-        ("@", email), ("[=:]|^AKIA", secret), (r"^\+", _grouped(value, key, 10)),
-        (r"^\d{3}-", _grouped(value, key, 9)), (r"^\d{4}-", _date(value, key)), (r"\.", _address(value, key)),
+        ("@", email), ("^[0-9A-Fa-f]*:[0-9A-Fa-f:]+$", _address_6(value, key)), ("[=:]|^AKIA", secret),
+        (r"^\+", _international(value, key)), ("^[A-Z]", _iban(value, key)), (r"^\d{3}-\d\d-", _grouped(value, key, 9)),
+        (r"^\(|^(?:1[ .-])?\d{3}([.-])\d{3}\1\d{4}$", _grouped(value, key, 10)),
+        (r"^\d{4}-\d\d-\d\d$", _date(value, key)), (r"^\d+\.\d+\.\d+\.", _address(value, key)),
+        (r"[./]|^\d\d?-", _numeric_date(value, key)), ("[ -]", _card(value, key)),
     ]
     found = reduce(lambda c, kind: c.when(value.rlike(kind[0]), kind[1]), kinds[1:], F.when(value.rlike(kinds[0][0]), kinds[0][1]))
     return found.otherwise(_number(value, key))

@@ -88,6 +88,26 @@ def test_pseudonyms_keep_format_and_links(spark, odd):
     assert sorted(map(str, out.drop("replaced").collect())) == sorted(map(str, odd.collect()))
 
 
+def test_pseudonyms_of_other_layouts(spark):
+    # Made-up personal data, each with the layout that its pseudonym must have.
+    hidden = {
+        "(555) 555-0100": r"\(\d{3}\) \d{3}-\d{4}", "555-555-0100": r"\d{3}-\d{3}-\d{4}", "555.555.0100": r"\d{3}\.\d{3}\.\d{4}",
+        "+1 555 555 0100": r"\+1 \d{3} \d{3} \d{4}", "+49 30 1234567": r"\+49 \d\d \d{7}", "+4930123456": r"\+49\d{8}",
+        "4111 1111 1111 1111": r"\d{4}( \d{4}){3}", "4111-1111-1111-1111": r"\d{4}(-\d{4}){3}", "3782 822463 10005": r"\d{4} \d{6} \d{5}",
+        "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d", "GB29NWBK60161331926819": r"GB\d\dNWBK\d{14}",
+        "2001:db8::1": "2001(:[0-9a-f]{4}){7}", "fe80:0:0:0:1:2:3:4": "fe80(:[0-9a-f]{4}){7}",
+        "31.12.1985": r"\d\d\.\d\d\.\d{4}", "12/31/1985": r"\d\d/\d\d/\d{4}", "31/12/1985": r"(1[3-9]|[23]\d)/\d\d/\d{4}", "1985/12/31": r"\d{4}/\d\d/\d\d",
+    }
+    plain = ["std::max a::b", "12:30:45", "version 1.2.3", "1990 1991 1992 1993", "99.99.1985", "ISO 9001 2015"]
+    docs = spark.createDataFrame([(i, f"at {t}, then") for i, t in enumerate([*hidden, *plain])], "doc_id long, text string")
+    got = [r.text[3:-6] for r in pseudonyms.pseudonymise(docs, "k").orderBy("doc_id").collect()]
+    for (value, layout), new in zip(hidden.items(), got):
+        assert new != value and re.fullmatch(layout, new), (value, new)
+    assert got[len(hidden):] == plain
+    for iban in (g.replace(" ", "") for g in got if g[:2] in ("DE", "GB")):
+        assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+
+
 def test_number_and_date_permutations_are_one_to_one(spark):
     days = spark.range(5000).select(F.date_format(F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("v"))
     assert days.select(pseudonyms._date(F.col("v"), "k")).distinct().count() == 5000

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,10 @@ from qa_analytics.sources.tables import load
 
 TOKENIZER_A, TOKENIZER_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Characters of text aligned at a time; a longer text is aligned alone.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 250_000
+#: Distinct words that a worker remembers beside the tokens of a slice.
+CACHE_WORDS = 100_000
+Batches = Iterator[pa.RecordBatch]
 ALIGNED = (
     "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>, "
     "a_links array<int>, b_links array<int>"
@@ -84,8 +87,8 @@ def _aligner(a_path: str, b_path: str, ending_together: bool):
         whole = b"".join(map(encode.tokens.__getitem__, ids.tolist())) == (lead + text).encode()
         return ids if whole else ids[:0]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = encoder(a_path, marks=False), encoder(b_path, marks=False)
+    def run(batches: Batches) -> Batches:
+        a, b = (encoder(path, marks=False, cache_words=CACHE_WORDS) for path in (a_path, b_path))
         lead = " " * max(a.lead, b.lead)
         for batch in batches:
             texts = batch.column("text").to_pylist()
@@ -119,21 +122,31 @@ def _aligner(a_path: str, b_path: str, ending_together: bool):
     return run
 
 
-def align_tokens(docs: DataFrame, a_path: str, b_path: str, ending_together: bool = False) -> DataFrame:
+def align_tokens(
+    docs: DataFrame,
+    a_path: str,
+    b_path: str,
+    ending_together: bool = False,
+    then: Callable[[Batches], Batches] | None = None,
+    schema: str = ALIGNED,
+) -> DataFrame:
     """``docs(doc_id, text)`` -> one row per document with its tokens by both tokenizers, aligned.
 
     ``a_ids`` and ``b_ids`` are the ids, ``a_sizes`` and ``b_sizes`` the number of tokens
     of each group in order. ``a_links`` and ``b_links`` pair the positions of tokens that
     overlap, or only of those whose bytes end together. If either tokenizer puts a space
     before a text, the other one is given it too. Entries added by hand count as plain text.
+    ``then`` takes these rows on to rows of ``schema`` in the same task, so that what is
+    only summed up does not leave it.
 
     A text that is null or empty, or that a tokenizer does not give back byte for byte,
     has no tokens. Repeated rows are aligned each; an empty table gives no rows.
     """
-    return docs.select("doc_id", "text").mapInArrow(_aligner(a_path, b_path, ending_together), ALIGNED)
+    align = _aligner(a_path, b_path, ending_together)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: then(align(batches)) if then else align(batches), schema)
 
 
-def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digested(batches: Batches) -> Batches:
     """Per document: numbers of tokens, groups and links, a digest of its groups, and each link's two ids."""
     text_of = _Texts()
     for batch in batches:
@@ -192,28 +205,37 @@ def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     folder = os.environ["TOKENIZER_DIR"]
     aligned = align_tokens(
-        load(spark, sf_dir, "documents"), os.path.join(folder, TOKENIZER_A), os.path.join(folder, TOKENIZER_B), True
-    )
-    docs = stored(
-        aligned.mapInArrow(
-            _digested,
-            "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<long>",
-        ),
-        "aligned",
+        load(spark, sf_dir, "documents"),
+        os.path.join(folder, TOKENIZER_A),
+        os.path.join(folder, TOKENIZER_B),
+        ending_together=True,
+        then=_digested,
+        schema="doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<long>",
     )
+    docs = stored(aligned, "aligned")
     counts = link_counts(docs).sort_values("link")
     table = spark.sparkContext.broadcast(
         (counts["link"].to_numpy(np.int64), counts["n"].to_numpy(np.int64), counts["best"].to_numpy(np.int64))
     )
 
-    @F.pandas_udf("n_best long, count_sum long")
-    def typical(links: pd.Series) -> pd.DataFrame:
-        known, n, best = table.value
-        found = [np.searchsorted(known, x) for x in links]
-        return pd.DataFrame(
-            {"n_best": [int(best[at].sum()) for at in found], "count_sum": [int(n[at].sum()) for at in found]}
-        )
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
-    return docs.withColumn("t", typical("links")).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "t.n_best", "t.count_sum", "groups_sha256"
-    )
+    def typical(batches: Batches) -> Batches:
+        known, n, best = table.value
+        for batch in (part for whole in batches for part in _parts(whole)):
+            links = batch.column("links")
+            ends = links.offsets.to_numpy()
+            at = np.searchsorted(known, links.values.to_numpy()[ends[0] : ends[-1]])
+            sums = {"n_best": best, "count_sum": n}
+            for name, values in sums.items():
+                before = np.concatenate([[0], np.cumsum(values[at])])
+                sums[name] = pa.array(np.diff(before[ends - ends[0]]), pa.int64())
+            yield pa.RecordBatch.from_arrays([sums[c] if c in sums else batch.column(c) for c in columns], names=columns)
+
+    kinds = ["string" if c == "groups_sha256" else "long" for c in columns]
+    return docs.mapInArrow(typical, ", ".join(map(" ".join, zip(columns, kinds))))
+
+
+def _parts(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of a few rows, to hold little beside it in memory."""
+    return (batch.slice(i, rows) for i in range(0, len(batch), rows))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -34,7 +35,15 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _merge_ranks(model: dict, tokens: dict[int, bytes]) -> tiktoken.Encoding | None:
+def _library_encoder(path: str) -> Callable[[str], list[int]]:
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = True
+    return lambda word: tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def _merge_order_encoder(model: dict, tokens: dict[int, bytes]) -> Callable[[str], list[int]] | None:
     """A faster encoder with the same ids, if the vocabulary is numbered in the order of its merges."""
     merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
     numbers = [model["vocab"][token] for token in merged]
@@ -42,7 +51,7 @@ def _merge_ranks(model: dict, tokens: dict[int, bytes]) -> tiktoken.Encoding | N
         return None
     kept = {*numbers, *(i for i, token in tokens.items() if len(token) == 1)}
     ranks = {tokens[i]: i for i in kept}
-    return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 class ByteLevelEncoder(dict):
@@ -65,13 +74,9 @@ class ByteLevelEncoder(dict):
             parts = json.load(file)
         if (parts["pre_tokenizer"] or {}).get("type") != "ByteLevel" or parts["normalizer"]:
             raise ValueError(f"{path} is no plain byte-level tokenizer")
-        self._tokenizer = tokenizers.Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = not marks
         byte_of = _byte_characters()
         tokens = {i: bytes(map(byte_of.__getitem__, token)) for token, i in parts["model"]["vocab"].items()}
-        self._fast = _merge_ranks(parts["model"], tokens)
+        self._encode = _merge_order_encoder(parts["model"], tokens) or _library_encoder(path)
         added = {t["content"]: t["id"] for t in parts["added_tokens"]} if marks else {}
         tokens |= {i: content.encode() for content, i in added.items()}
         #: The bytes of each id, and their number.
@@ -83,11 +88,7 @@ class ByteLevelEncoder(dict):
         self._most = cache_words
 
     def __missing__(self, word: str) -> bytes:
-        if self._fast is None:
-            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        else:
-            ids = self._fast.encode_ordinary(word)
-        coded = self[word] = np.array(ids, dtype=np.uint32).tobytes()
+        coded = self[word] = np.array(self._encode(word), dtype=np.uint32).tobytes()
         return coded
 
     def plain(self, text: str) -> str:
@@ -143,6 +144,6 @@ class PieceEncoder:
         return [i for i, pair in enumerate(pairwise(text), 1) if pair not in self._joined]
 
 
-def encoder(path: str, marks: bool = True) -> ByteLevelEncoder | PieceEncoder:
+def encoder(path: str, marks: bool = True, cache_words: int = CACHE_WORDS) -> ByteLevelEncoder | PieceEncoder:
     """The encoder for a tokenizer file, by its ending."""
-    return ByteLevelEncoder(path, marks) if path.endswith(".json") else PieceEncoder(path)
+    return ByteLevelEncoder(path, marks, cache_words) if path.endswith(".json") else PieceEncoder(path)

@@ -16,7 +16,7 @@ from qa_analytics.plans.envelope_jobs import first_copies
 from qa_analytics.schemas import RECORD_FIELDS
 from qa_analytics.sources import warehouse as WH
 from qa_analytics.sources.storage import work_dir
-from qa_analytics.sources.tables import table_path
+from qa_analytics.sources.tables import load
 
 COLUMNS = ["std_day", *RECORD_FIELDS, "load_id", "loaded_at"]
 
@@ -65,10 +65,18 @@ def load_crawl(spark: SparkSession, root: str, target: WH.Table, staging: str |
     return spark.read.parquet(staging + "/stage/quarantine")
 
 
-def warehouse_parallel_read(spark: SparkSession, root: str, column: str = "qus_doc_id", ranges: int = 8) -> DataFrame:
-    """The warehouse table read in ``ranges`` parallel ranges of ``column`` (plus NULLs)."""
-    target = WH.FileTable(table_path(root, "qa_archive"))
-    return WH.read_ranges(spark, target, column, ranges).select(*COLUMNS)
+def warehouse_parallel_read(
+    spark: SparkSession, root: str, columns: tuple[str, ...] = ("qus_doc_id", "std_day"), ranges: int = 8,
+    source: WH.JdbcTable | None = None,
+) -> DataFrame:
+    """The whole warehouse table, over JDBC in ``ranges`` parallel ranges of doctor and day.
+
+    The day splits the answers of a doctor who holds many. Without ``source``, the
+    landed copy in ``root`` is scanned, which Spark splits by size.
+    """
+    if source is None:
+        return load(spark, root, "qa_archive").select(*COLUMNS)
+    return WH.read_ranges(spark, source, list(columns), ranges).select(*COLUMNS)
 
 
 # Reference SQL (DuckDB, tables as views under their names): a range read returns the table as it is.

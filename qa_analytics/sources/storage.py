@@ -7,7 +7,6 @@ lost executor or a restarted driver can still find it.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -19,10 +18,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.split("[")[0] == "local":
-        # One machine and one process: its temporary folder is shared by all there is.
-        root = tempfile.mkdtemp(prefix="checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -31,10 +26,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the function that makes its path objects."""
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    return path_of(path).getFileSystem(spark._jsc.hadoopConfiguration()), path_of
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can reach."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    files, path_of = file_system(spark, path)
+    return files.exists(path_of(path))
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    files, path_of = file_system(spark, path)
+    if not files.exists(path_of(path)):
+        return []
+    return sorted(status.getPath().getName() for status in files.listStatus(path_of(path)))
 
 
 def publish_parts(spark: SparkSession, staged: str, column: str, target: Callable[[str], str]) -> list[str]:

@@ -60,18 +60,20 @@ def test_replace_days_is_idempotent_and_keeps_other_days(spark):
     assert once == want
 
 
-def test_range_read_loses_and_repeats_nothing(spark):
-    folder = _fresh("wh-")
-    target = WH.FileTable(folder + "/t", partition_by=())
-    ids = [None, None, "a", "a", "a", "b", "c'x", "z"] + [f"k{i:03d}" for i in range(50)]
-    rows = [(dt.date(2024, 1, 1), "t", "d", i, "doc", "q", "a", 1, dt.datetime(2024, 1, 1)) for i in ids]
-    WH.append(spark.createDataFrame(rows, SCHEMA), target)
-    got = WH.read_ranges(spark, target, "qus_doc_id", ranges=5)
-    assert Counter(r.qus_doc_id for r in got.collect()) == Counter(ids)
-    table = WH.read(spark, target)
-    for bounds in (None, ["a", "k010", "k020"]):
-        parts = [table.where(p).collect() for p in WH.range_predicates(table, "qus_doc_id", 5, bounds)]
-        assert Counter(r.qus_doc_id for part in parts for r in part) == Counter(ids)
+def test_ranges_cover_each_row_once_and_split_a_hot_doctor(spark):
+    # Made-up rows: one doctor holds two thirds of them, some have no doctor or no day.
+    day = dt.date(2024, 1, 1)
+    ids = [("hot", day + dt.timedelta(days=i % 90) if i % 7 else None) for i in range(600)]
+    ids += [(None, day), (None, None), ("c'x", day)] + [(f"k{i:03d}", day) for i in range(300)]
+    rows = [(d, "t", "d", i, "doc", "q", "a", 1, dt.datetime(2024, 1, 1)) for i, d in ids]
+    table = spark.createDataFrame(rows, SCHEMA).cache()
+    given = [("hot", None), ("hot", day), ("hot", dt.date(2024, 2, 1)), ("k100", None)]
+    for columns, bounds in [(["qus_doc_id", "std_day"], None), (["qus_doc_id", "std_day"], given), (["qus_doc_id"], [("a",), ("k1",)])]:
+        clauses = WH.range_predicates(table, columns, 9, bounds)
+        parts = [table.where(c).select("qus_doc_id", "std_day").collect() for c in clauses]
+        assert Counter(tuple(r) for part in parts for r in part) == Counter(ids)
+        if len(columns) == 2:
+            assert max(sum(r.qus_doc_id == "hot" for r in part) for part in parts) < 400
 
 
 def test_envelope_json_round_trip_keeps_text_and_nulls(spark):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from qa_analytics.operators import departments as dep
 from qa_analytics.operators import envelopes as E
 from qa_analytics.schemas import ENVELOPE_FILES, RECORD_FIELDS
+from qa_analytics.sources.tables import rebalanced_by
 from qa_analytics.streaming.snapshots import current_values, write_snapshots
 
 
@@ -26,24 +27,35 @@ def landed_files(spark: SparkSession, landing: str, max_files: int | None = None
     return reader.parquet(landing)
 
 
-def ingest_envelopes(spark: SparkSession, landing: str, table: str, rejects: str, checkpoint: str,
-                     max_files: int | None = None) -> None:
-    """Flatten each newly landed file once into a table partitioned by std_day; record rejects.
+def _ingest(files: DataFrame, key: list[str], about: list[str], table: str, rejects: str, checkpoint: str) -> None:
+    """Parse each micro-batch of ``files`` once and write its records and its rejects.
 
-    Both outputs are file sinks, whose commit log makes each micro-batch appear
-    exactly once. Runs until everything landed so far is processed.
+    Each output of a batch has its own ``batch_id=<n>`` folder. A batch that stopped
+    after one output, or halfway through it, runs again as a whole and replaces both
+    folders, so nothing is lost or repeated. Runs until all that has landed is processed.
     """
-    parsed = E.parse_envelopes(landed_files(spark, landing, max_files))
-    records = E.flatten(parsed).select("file_id", "pos", "std_day", *RECORD_FIELDS)
-    bad = parsed.where(~F.col("ok")).select("file_id", "path", "landed_at", "reason")
-    queries = [
-        records.writeStream.format("parquet").partitionBy("std_day")
-        .option("checkpointLocation", f"{checkpoint}/records").trigger(availableNow=True).start(table),
-        bad.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start(rejects),
-    ]
-    for q in queries:
-        q.awaitTermination()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = E.parse_envelopes(batch).drop("content").persist()
+        records = E.flatten(parsed, keep=key).select(*key, "pos", "std_day", *RECORD_FIELDS)
+        bad = parsed.where(~F.col("ok")).select(*about, "reason")
+        try:
+            for rows, path, days in ((rebalanced_by(records, "std_day"), table, ["std_day"]), (bad, rejects, [])):
+                rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*days).parquet(
+                    f"{path}/batch_id={batch_id}"
+                )
+        finally:
+            parsed.unpersist()
+
+    writer = files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def ingest_envelopes(spark: SparkSession, landing: str, table: str, rejects: str, checkpoint: str,
+                     max_files: int | None = None) -> None:
+    """Flatten each newly landed file once into a table partitioned by std_day; record rejects with their reason."""
+    files = landed_files(spark, landing, max_files)
+    _ingest(files, ["file_id"], ["file_id", "path", "landed_at"], table, rejects, checkpoint)
 
 
 def envelope_json_lines(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -66,27 +78,26 @@ def ingest_envelope_json(spark: SparkSession, landing: str, table: str, rejects:
     """Flatten each newly landed envelope JSON file once into a table partitioned by std_day.
 
     Rows are keyed by ``(path, line, pos)``. Lines that do not parse go to
-    ``rejects`` with the reason. Runs until everything landed so far is processed.
+    ``rejects`` with the reason.
     """
-    parsed = E.parse_envelopes(envelope_json_lines(spark, landing, max_files))
-    records = E.flatten(parsed, keep=["path", "line"]).select("path", "line", "pos", "std_day", *RECORD_FIELDS)
-    bad = parsed.where(~F.col("ok")).select("path", "line", "reason")
-    queries = [
-        records.writeStream.format("parquet").partitionBy("std_day")
-        .option("checkpointLocation", f"{checkpoint}/records").trigger(availableNow=True).start(table),
-        bad.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start(rejects),
-    ]
-    for q in queries:
-        q.awaitTermination()
+    lines = envelope_json_lines(spark, landing, max_files)
+    _ingest(lines, ["path", "line"], ["path", "line"], table, rejects, checkpoint)
+
+
+def _ingested(spark: SparkSession, table: str, key: str) -> DataFrame:
+    fields = ", ".join(f"{name} string" for name in RECORD_FIELDS)
+    rows = spark.read.schema(f"{key}, pos int, std_day date, {fields}, batch_id long").parquet(table)
+    return rows.drop("batch_id")
 
 
 def read_ingested_json(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("path", "line", "pos", "std_day", *RECORD_FIELDS)
+    """Records ingested from JSON files so far."""
+    return _ingested(spark, table, "path string, line int").select("path", "line", "pos", "std_day", *RECORD_FIELDS)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("file_id", "pos", "std_day", *RECORD_FIELDS)
+    """Records ingested from landed rows so far."""
+    return _ingested(spark, table, "file_id long").select("file_id", "pos", "std_day", *RECORD_FIELDS)
 
 
 def update_daily_counts(spark: SparkSession, landing: str, out: str, checkpoint: str, max_files: int | None = None) -> None:

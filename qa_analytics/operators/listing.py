@@ -7,16 +7,33 @@ from pyspark.sql import functions as F
 
 from qa_analytics.functions import text as tx
 from qa_analytics.functions.html import extract_detail, extract_listing
-from qa_analytics.sources.responses import usable
+from qa_analytics.sources.responses import OK, usable, without_superseded
 
 LISTING_KEYS = ["std_day", "page_no", "url"]
 DETAIL_KEYS = ["std_day", "url"]
 CELLS = ["href", "qus_title", "qus_dir", "doctor_href", "qus_doc", "answered_text"]
 
 
+def with_parsed_bodies(pages: DataFrame, name: str) -> DataFrame:
+    """Responses with the parsed page as column ``name`` ("listing" or "detail") in place of ``body``.
+
+    For jobs that choose among the responses several times. Failed responses have nothing parsed.
+    """
+    parse = {"listing": extract_listing, "detail": extract_detail}[name]
+    ok = F.col("status") == F.lit(OK)
+    parsed = F.when(ok, parse(F.when(ok, F.col("body"))))
+    return pages.select(*[c for c in pages.columns if c != "body"], parsed.alias(name))
+
+
 def parsed_listings(listing_pages: DataFrame) -> DataFrame:
-    """Usable listing pages with their parsed table: (std_day, page_no, url, response_id, listing)."""
-    return usable(listing_pages, LISTING_KEYS, extract_listing(F.col("body")), "listing")
+    """Usable listing pages with their parsed table: (std_day, page_no, url, response_id, listing).
+
+    Takes responses with their ``body`` or already parsed.
+    """
+    if "listing" in listing_pages.columns:
+        return usable(listing_pages, LISTING_KEYS, F.col("listing"), "listing")
+    last = without_superseded(listing_pages, LISTING_KEYS)
+    return usable(last, LISTING_KEYS, extract_listing(F.col("body")), "listing")
 
 
 def listing_rows(parsed: DataFrame) -> DataFrame:
@@ -46,8 +63,15 @@ def recent_rows(rows: DataFrame) -> DataFrame:
 
 
 def detail_parts(detail_pages: DataFrame) -> DataFrame:
-    """One row per usable detail page: question, editor paragraphs and legacy paragraphs."""
-    parts = usable(detail_pages, DETAIL_KEYS, extract_detail(F.col("body")), "detail")
+    """One row per usable detail page: question, editor paragraphs and legacy paragraphs.
+
+    Takes responses with their ``body`` or already parsed.
+    """
+    if "detail" in detail_pages.columns:
+        parts = usable(detail_pages, DETAIL_KEYS, F.col("detail"), "detail")
+    else:
+        last = without_superseded(detail_pages, DETAIL_KEYS)
+        parts = usable(last, DETAIL_KEYS, extract_detail(F.col("body")), "detail")
     return parts.select(*DETAIL_KEYS, "detail.question", "detail.editor", "detail.legacy")
 
 

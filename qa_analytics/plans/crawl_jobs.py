@@ -15,7 +15,7 @@ from qa_analytics.operators.envelopes import build_envelopes
 from qa_analytics.operators.graph import connected_components, star_edges
 from qa_analytics.sources import responses as R
 from qa_analytics.sources.envelopes import write_envelopes
-from qa_analytics.sources.storage import path_exists, work_dir
+from qa_analytics.sources.storage import path_exists, set_aside, staged, work_dir
 from qa_analytics.sources.tables import load
 
 PAGES = 99
@@ -91,17 +91,32 @@ def response_status_check(spark: SparkSession, root: str, mode: str = "quarantin
     return R.check_status(union, mode)
 
 
-def listing_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every row of every usable listing page with its raw cells."""
-    return L.listing_rows(L.parsed_listings(_listings(spark, root))).select(
+def listing_rows(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
+    """Every row of every usable listing page with its raw cells.
+
+    Usable pages that hold no listing table are written to ``rejects_out``, or else to
+    a shared folder that the log names.
+    """
+    parsed = staged(L.parsed_listings(_listings(spark, root)), "listing_rows")
+    set_aside(L.pages_without_table(parsed).withColumn("reason", F.lit("no_listing_table")), "listing_rows", rejects_out)
+    return L.listing_rows(parsed).select(
         "std_day", "page_no", "url", "row_no", "href", "qus_title", "qus_dir", "doctor_href", "qus_doc", "answered_text"
     )
 
 
-def recent_listing_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Listing rows passing the recency test, with detail URL and doctor id."""
-    rows = L.recent_rows(L.listing_rows(L.parsed_listings(_listings(spark, root))))
-    return rows.select(
+def recent_listing_rows(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
+    """Listing rows passing the recency test, with detail URL and doctor id.
+
+    Rows without a time cell, which are not kept, and kept rows whose doctor link has no
+    '=' are written to ``rejects_out`` with the reason, or else to a shared folder that
+    the log names.
+    """
+    rows = staged(L.with_recency(L.listing_rows(L.parsed_listings(_listings(spark, root)))), "recent_listing_rows")
+    no_id = F.col("recent") & F.col("doctor_href").isNotNull() & F.col("qus_doc_id").isNull()
+    reason = F.when(F.col("answered_text").isNull(), "no_answer_time").when(no_id, "bad_doctor_link")
+    rejects = rows.withColumn("reason", reason).where("reason IS NOT NULL")
+    set_aside(rejects.select(*L.LISTING_KEYS, "row_no", "reason", "doctor_href"), "recent_listing_rows", rejects_out)
+    return rows.where("recent").select(
         "std_day", "page_no", "url", "row_no", "qus_title", "qus_dir", "qus_doc_id", "qus_doc", "answered_text", "detail_url"
     )
 

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OK = 200
+#: Pages fetched successfully more than once that are sent to every task, some 40 MB of keys.
+MOST_RETRIED = 200_000
 
 
 def accepted(status: Column) -> Column:
@@ -42,6 +44,24 @@ def check_status(responses: DataFrame, mode: str = "quarantine") -> DataFrame:
     return out
 
 
+def without_superseded(responses: DataFrame, keys: list[str], id_col: str = "response_id") -> DataFrame:
+    """Status-200 responses without those that a later one of their key replaces, so that only the rest is parsed.
+
+    The choice reads the small columns alone, and bodies stay where they are: only the
+    keys with several successful fetches, which are few, are sent to the tasks. If they
+    are more than ``MOST_RETRIED``, all responses are returned; ``usable`` then chooses
+    among their parsed values, with the same result.
+    """
+    ok = responses.where(F.col("status") == F.lit(OK))
+    fetch = F.struct("fetched_at", F.col(id_col).alias("response_id"))
+    several = ok.groupBy(*keys).agg(F.max(fetch).alias("_last"), F.min(fetch).alias("_first")).where("_last <> _first")
+    if not 0 < several.limit(MOST_RETRIED + 1).count() <= MOST_RETRIED:
+        return ok
+    last = F.broadcast(several.select(*keys, "_last"))
+    kept = ok.join(last, keys, "left").where(F.col("_last").isNull() | (fetch == F.col("_last")))
+    return kept.select(*responses.columns)
+
+
 def usable(responses: DataFrame, keys: list[str], value: Column, name: str, id_col: str = "response_id") -> DataFrame:
     """Per key, ``value`` computed on the usable response, with its ``response_id``.
 

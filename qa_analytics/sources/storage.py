@@ -7,10 +7,11 @@ lost executor or a restarted driver can still find it.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,14 +47,38 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(path_of(path)))
 
 
-def publish_parts(spark: SparkSession, staged: str, column: str, target: Callable[[str], str]) -> list[str]:
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back, for several uses of one computation."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def set_aside(rejects: DataFrame, name: str, out: str | None = None) -> str:
+    """Writes what job ``name`` could not use to ``out``, or else to a fresh shared folder; returns and logs the path."""
+    path = out or work_dir(rejects.sparkSession, f"{name}-rejects")
+    rejects.write.mode("overwrite").parquet(path)
+    logging.getLogger(__name__).info("%s: rejects are in %s", name, path)
+    return path
+
+
+def publish_parts(
+    spark: SparkSession, staged: str, column: str, target: Callable[[str], str], replaced: str | None = None
+) -> list[str]:
     """Renames the ``column=value`` folders of a table this run has just written to ``target(value)``.
 
-    If any target exists, none is renamed and ``FileExistsError`` is raised. The
-    staging folder is removed either way. Returns the targets in order.
+    If any target exists, none is renamed and ``FileExistsError`` is raised; but with
+    ``replaced``, existing targets are first moved into that folder, and back again if
+    the new part can't take their place. The staging folder is removed either way.
+    Returns the targets in order.
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(staged)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, path_of = file_system(spark, staged)
+    folder = path_of(staged)
+
+    def move(source, path: str) -> None:
+        if not files.rename(source, path_of(path)):
+            raise OSError(f"could not rename {source} to {path}")
+
     try:
         prefix = f"{column}="
         parts = {
@@ -61,11 +86,21 @@ def publish_parts(spark: SparkSession, staged: str, column: str, target: Callabl
             for p in (status.getPath() for status in files.listStatus(folder)) if p.getName().startswith(prefix)
         }
         taken = sorted(t for t in parts if path_exists(spark, t))
-        if taken:
+        if taken and not replaced:
             raise FileExistsError(f"path already exists: {', '.join(taken)}")
+        if taken:
+            files.mkdirs(path_of(replaced))
         for path, part in sorted(parts.items()):
-            if not files.rename(part, spark._jvm.org.apache.hadoop.fs.Path(path)):
-                raise OSError(f"could not rename {part} to {path}")
+            if path not in taken:
+                move(part, path)
+                continue
+            old = f"{replaced}/{path.rsplit('/', 1)[1]}"
+            move(path_of(path), old)
+            try:
+                move(part, path)
+            except Exception:
+                move(path_of(old), path)
+                raise
         return sorted(parts)
     finally:
         files.delete(folder, True)

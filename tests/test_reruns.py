@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from qa_analytics.functions import html
+from qa_analytics.operators import listing as L
 from qa_analytics.operators import registry as G
 from qa_analytics.plans import crawl_jobs, registry_jobs, warehouse_jobs
 from qa_analytics.sources import warehouse as WH
@@ -89,12 +90,13 @@ def test_a_retry_clears_the_rejects_of_its_day(spark, data_dir):
 
     def land(response_id, status, body):
         row = (response_id, *listing, status, dt.datetime(2022, 10, 17, response_id), body)
-        spark.createDataFrame([row], schema).write.mode("append").partitionBy("std_day").parquet(f"{out}/responses/listing")
+        page = L.with_parsed_bodies(spark.createDataFrame([row], schema), "listing")
+        page.write.mode("append").partitionBy("std_day").parquet(f"{out}/responses/listing")
         qa_stream.extract_days(spark, out, [day])
         return [r.reason for r in qa_stream.quarantine(spark, out).collect()]
 
     details = spark.read.parquet(f"{data_dir}/sf0.001/detail_pages.parquet").limit(0)
-    details.write.parquet(f"{out}/responses/detail")
+    L.with_parsed_bodies(details, "detail").write.parquet(f"{out}/responses/detail")
     assert land(1, 500, None) == ["listing_page_failed"]
     # Made-up page with an empty list.
     assert land(2, 200, '<table><tbody id="au_board_list"></tbody></table>') == []

@@ -24,8 +24,8 @@ from qa_analytics.sources.tables import load
 
 #: Labelled documents of each class that the field is fitted on.
 SAMPLE_PER_CLASS = 1500
-#: Of a training document, lines beyond this many are left to other documents. Scoring reads every line.
-TRAINING_LINES = 60
+#: Training documents are cut into runs of at most this many lines, which are fitted side by side.
+RUN_LINES = 64
 THRESHOLD = 0.3
 STEPS = 150
 
@@ -124,7 +124,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
     def described(texts: pd.Series) -> pd.DataFrame:
         found = [line_features(t or "") for t in texts]
         return pd.DataFrame({
-            "x": [x[:TRAINING_LINES].ravel() for x, _ in found], "size": [s[:TRAINING_LINES] for _, s in found]
+            "x": [x.ravel() for x, _ in found], "size": [size for _, size in found]
         })
 
     sample = bounded_sample(labels, docs, "quality", per_class)
@@ -134,35 +134,36 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
         known = float(label[0]) if len(label) else 1.0
         return lambda text: known
     lengths = np.array([len(s) for s in seen["size"]])
-    width = len(seen["x"][0]) // lengths[0]
-    x = np.zeros((len(seen), lengths.max(), width))
-    size = np.zeros(x.shape[:2])
-    for i, (row, s) in enumerate(zip(seen["x"], seen["size"])):
-        x[i, : lengths[i]], size[i, : lengths[i]] = np.reshape(row, (-1, width)), s
-    live = np.arange(x.shape[1])[None, :] < lengths[:, None]
-    y = np.broadcast_to(label[:, None], live.shape).copy()
-    first = fit_logistic(x[live], y[live])
+    x = np.concatenate(seen["x"].to_list()).reshape(lengths.sum(), -1)
+    first = np.cumsum(lengths) - lengths
+    bad = np.repeat(label == 0, lengths)
+    y = np.where(bad, 0.0, 1.0)
+    start = fit_logistic(x, y)
     for _ in range(3):
-        p = np.where(live, sigmoid(x @ first[:-1] + first[-1]), 2.0)
-        worst = np.minimum(p.min(axis=1, keepdims=True), 1.0)
-        y = np.where((label[:, None] == 0) & (p > np.maximum(worst, 0.5)), 1.0, label[:, None])
-        first = fit_logistic(x[live], y[live])
-    w, transition = fit_field(x, y, lengths, first)
-    p, _ = marginals(x @ w[:-1] + w[-1], transition, lengths)
-    curve = fit_logistic(_summary(p, size, live), label)
-
-    def score(text: str | None) -> float:
-        x, size = line_features(text or "")
+        # Of a bad document, lines that look good are taken as such, but never all.
+        p = sigmoid(x @ start[:-1] + start[-1])
+        worst = np.repeat(np.minimum.reduceat(p, first), lengths)
+        y = np.where(bad & (p <= np.maximum(worst, 0.5)), 0.0, 1.0)
+        start = fit_logistic(x, y)
+    runs = [slice(a, min(a + RUN_LINES, end)) for end, n in zip(first + lengths, lengths) for a in range(end - n, end, RUN_LINES)]
+    run_lengths = np.array([r.stop - r.start for r in runs])
+    padded_x, padded_y = np.zeros((len(runs), run_lengths.max(), x.shape[1])), np.zeros((len(runs), run_lengths.max()))
+    for i, run in enumerate(runs):
+        padded_x[i, : run_lengths[i]], padded_y[i, : run_lengths[i]] = x[run], y[run]
+    w, transition = fit_field(padded_x, padded_y, run_lengths, start)
+
+    def summary(x: np.ndarray, size: np.ndarray) -> float:
+        """Length-weighted mean of P(good) over the lines of one document."""
         p, _ = marginals((x @ w[:-1] + w[-1])[None], transition, np.array([len(x)]))
-        return float(sigmoid(_summary(p, size[None], np.ones_like(p, dtype=bool)) @ curve[:-1] + curve[-1])[0])
+        return 4 * np.average(p[0], weights=size + 1.0)
 
-    return score
+    means = [summary(x[a : a + n], np.asarray(size)) for a, n, size in zip(first, lengths, seen["size"])]
+    curve = fit_logistic(np.array(means)[:, None], label)
 
+    def score(text: str | None) -> float:
+        return float(sigmoid(summary(*line_features(text or "")) * curve[0] + curve[1]))
 
-def _summary(p: np.ndarray, size: np.ndarray, live: np.ndarray) -> np.ndarray:
-    """Length-weighted mean of P(good) over the lines of each document."""
-    weight = np.where(live, size + 1.0, 0.0)
-    return (4 * (p * weight).sum(axis=1) / weight.sum(axis=1))[:, None]
+    return score
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

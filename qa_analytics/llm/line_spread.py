@@ -17,12 +17,15 @@ from qa_analytics.llm.common import stored
 from qa_analytics.sources.tables import load
 
 MIN_SITES = 3
-#: Lines of fewer characters (headings, "Yes.", list numbers) say nothing about their origin.
-MIN_CHARS = 20
+#: Lines of fewer characters ("Yes.", headings, list numbers) recur by chance, so more sites must carry them.
+SHORT_CHARS = 20
+SHORT_TIMES = 3
 #: 2 ** 10 registers: a standard error of about 3 %.
 SKETCH_BITS = 10
 #: Estimates within this share of the threshold are counted exactly: over six standard errors.
 UNSURE = 0.25
+#: Each boilerplate line meets its documents in so many parts, as one line can be in a third of them.
+SALTS = 32
 
 
 def _lines(text: Column) -> Column:
@@ -30,33 +33,39 @@ def _lines(text: Column) -> Column:
 
 
 def _line_hash(line: Column) -> Column:
-    """Hash of a line without surrounding white space; null for short lines."""
+    """Hash of a line without surrounding white space, odd just for short lines; null for blank ones."""
     clean = F.trim(line)
-    return F.when(F.length(clean) >= MIN_CHARS, F.xxhash64(clean))
+    short = F.when(F.length(clean) < SHORT_CHARS, 1).otherwise(0)
+    return F.when(F.length(clean) > 0, F.shiftleft(F.shiftright(F.xxhash64(clean), 1), 1) + short)
 
 
-def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """``lines(line, site)`` -> the ``line`` hashes that at least ``min_sites`` distinct sites carry.
+def boilerplate_lines(marks: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """``marks(line, site, doc_id, mark)`` -> ``(line, keeper)`` of the lines that enough distinct sites carry.
 
-    Rows with a null line or site are not counted.
+    That is ``min_sites``, and ``SHORT_TIMES`` as many for short lines. Null sites are
+    not counted. ``keeper`` is the mark of the document with the smallest id.
     """
-    known = lines.where(F.col("line").isNotNull() & F.col("site").isNotNull())
-    spread = known.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")
+    least = F.when(F.col("line") % 2 == 0, min_sites).otherwise(min_sites * SHORT_TIMES)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "mark")
+    spread = marks.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"), F.min(order).alias("first")
     )
-    low, high = min_sites * (1 - UNSURE), min_sites * (1 + UNSURE)
-    wide = stored(spread.where(F.col("sites") >= low), "line-spread")
-    near = wide.where(F.col("sites") <= high).select("line")
+    wide = stored(spread.where(F.col("sites") >= least * (1 - UNSURE)), "line-spread")
+    sure = F.col("sites") > least * (1 + UNSURE)
+    # One row for each line and site, so that a frequent line is no longer a large group.
+    carried = marks.select("line", "site").where("site IS NOT NULL").distinct()
     exact = (
-        known.join(near, "line", "left_semi").groupBy("line")
-        .agg(F.count_distinct("site").alias("n")).where(F.col("n") >= min_sites)
+        carried.join(wide.where(~sure).select("line"), "line", "left_semi").groupBy("line")
+        .agg(F.count("*").alias("n")).where(F.col("n") >= least)
     )
-    return wide.where(F.col("sites") > high).select("line").unionByName(exact.select("line"))
+    near = wide.where(~sure).join(exact, "line", "left_semi")
+    return wide.where(sure).unionByName(near).select("line", F.col("first.mark").alias("keeper"))
 
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with the lines that ``min_sites`` or more distinct sites carry removed from ``text``.
 
+    Short lines need ``SHORT_TIMES`` as many sites; blank lines always stay.
     The document with the smallest ``doc_id`` keeps such a line, so no content is
     lost to the whole collection; every other document loses it wherever it
     stands, and its other lines keep their order. All other columns are kept,
@@ -67,16 +76,14 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     """
     hashes = F.transform(_lines(F.col("text")), _line_hash)
     # A decision depends on id and text alone, so it is looked up by their hash and repeated rows agree.
-    mark = stored(docs.select(
+    marks = stored(docs.select(
         "doc_id", F.col(site).cast("string").alias("site"), F.xxhash64("doc_id", "text").alias("mark"),
         F.explode(F.array_distinct(F.filter(hashes, lambda h: h.isNotNull()))).alias("line"),
     ), "line-marks")
-    found = boilerplate_lines(mark.select("line", "site"), min_sites)
-    carried = mark.select("doc_id", "mark", "line").join(found, "line")
-    keeper = carried.groupBy("line").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "mark")).alias("keeper"))
+    found = boilerplate_lines(marks, min_sites).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     gone = (
-        carried.join(keeper, "line").where(F.col("mark") != F.col("keeper.mark"))
-        .groupBy("mark").agg(F.collect_set("line").alias("gone"))
+        marks.select("mark", "line", F.pmod("mark", F.lit(SALTS)).cast("int").alias("salt")).join(found, ["line", "salt"])
+        .where(F.col("mark") != F.col("keeper")).groupBy("mark").agg(F.collect_set("line").alias("gone"))
     )
     row = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("mark"))
     text = F.col("doc.text")

@@ -34,8 +34,12 @@ BINS = 24
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr br".split())
+#: Parts of formulas, which stand within a line of text.
+INLINE |= set("math semantics mrow mi mo mn ms mtext mspace msup msub msubsup mfrac msqrt mroot mover munder munderover mfenced mstyle mpadded".split())
 #: Elements whose content is never shown as text.
-HIDDEN = set("head script style noscript template iframe object svg math select option textarea canvas".split())
+HIDDEN = set("head script style noscript template iframe object svg annotation select datalist option textarea canvas".split())
+#: All that a head can hold; anything else ends it, with or without an end tag.
+IN_HEAD = set("base basefont bgsound link meta title style script noscript template".split())
 #: Elements that end an open paragraph.
 CLOSES_ITSELF = set("p li dt dd tr td th".split())
 
@@ -84,6 +88,8 @@ class PageTree(HTMLParser):
             self.blocks.append(text)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self._hidden == ["head"] and tag not in IN_HEAD:
+            self._hidden = []
         if self._hidden or tag in HIDDEN:
             if tag == "body":
                 self._hidden = []
@@ -113,7 +119,11 @@ class PageTree(HTMLParser):
         if self._hidden:
             if tag in self._hidden:
                 del self._hidden[self._hidden.index(tag) :]
-            return
+                return
+            # An option needs no end tag: the element around it ends it too.
+            if set(self._hidden) != {"option"} or tag not in (name for name, _ in self._open):
+                return
+            self._hidden = []
         if tag == "a":
             self._links = 0
         if tag in INLINE:
@@ -125,6 +135,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self._hidden == ["head"] and data.strip():
+            self._hidden = []
         if not self._hidden:
             self._parts.append(data)
             if self._links:

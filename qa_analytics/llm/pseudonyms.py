@@ -25,7 +25,7 @@ from qa_analytics.sources.tables import load
 DEMO_KEY = "demonstration key"
 ROUNDS = 8
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 #: North American layouts with and without country code, then other countries' numbers of 8 to 15 digits.
 PHONE = "|".join([
     r"\+\d{1,3} ?\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
@@ -54,7 +54,11 @@ IBAN = (
 #: A card number in groups; four years in a row are none.
 CARD = r"(?<![\d-])(?!19|20)(?:\d{4}(?:(?: \d{4}){3}(?: \d{1,3})?|(?:-\d{4}){3}(?:-\d{1,3})?)|\d{4}(?: \d{6} |-\d{6}-)\d{4,5})(?![\d-])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-NUMBER = r"(?<!\d)\d{13,19}(?!\d)"
+#: A card number without groups, by the first digits and the length that the card networks use.
+NUMBER = (
+    r"(?<!\d)(?:4\d{12}(?:\d{3}){0,2}|5[1-5]\d{14}|2(?:22[1-9]|2[3-9]\d|[3-6]\d\d|7[01]\d|720)\d{12}"
+    r"|3[47]\d{13}|3(?:0[0-5]|[68]\d)\d{11}|6(?:011|4[4-9]\d|5\d\d)\d{12})(?!\d)"
+)
 SECRET = r"(?<![A-Za-z])(?i:password|passwd|token|secret|api_?key) ?[=:] ?\"?[A-Za-z0-9]{8,}|\bAKIA[0-9A-Z]{16}\b"
 ANY = "|".join([SECRET, EMAIL, ADDRESS_6, IBAN, PHONE, CARD, GROUPED, DATE, NUMERIC_DATE, ADDRESS, NUMBER])
 
@@ -218,9 +222,26 @@ def _permuted_day(day: Column, key: str) -> Column:
     return _let(pair, lambda p: (p["x"] * b + p["y"]).cast("int"))
 
 
+def _new_day(day: Column, key: str) -> Column:
+    """Another day, on a day of the month over 12 just if the old one is.
+
+    A date such as 13/01/1980 can be read in one way only, and so must its pseudonym.
+    The same rule for every layout keeps equal dates linked across layouts.
+    """
+
+    def late(d: Column) -> Column:
+        return F.dayofmonth(_on(d)) > 12
+
+    # Permuting again until the rule holds is a permutation of the days that keep it.
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(100)), _permuted_day(day, key),
+        lambda d, _: F.when(late(d) == late(day), d).otherwise(_permuted_day(d, key)),
+    )
+
+
 def _date(value: Column, key: str) -> Column:
     day = _day(value, "yyyy-MM-dd")
-    new = F.date_format(_on(_permuted_day(day, key)), "yyyy-MM-dd")
+    new = F.date_format(_on(_new_day(day, key)), "yyyy-MM-dd")
     return F.when(day.between(0, DAY_SIDES[0] * DAY_SIDES[1] - 1), new).otherwise(value)
 
 
@@ -235,15 +256,10 @@ def _numeric_date(value: Column, key: str) -> Column:
 
     def read(layout: str, other: str) -> Column:
         day, swapped = _day(plain, layout), _day(plain, other)
-        # A swapped date has a day over 12, and so must its pseudonym, to be read the same way.
-        late = F.aggregate(
-            F.sequence(F.lit(1), F.lit(60)), _permuted_day(swapped, key),
-            lambda d, _: F.when(F.dayofmonth(_on(d)) > 12, d).otherwise(_permuted_day(d, key)),
-        )
         last = DAY_SIDES[0] * DAY_SIDES[1] - 1
         return (
-            F.when(day.between(0, last), _let(_permuted_day(day, key), lambda d: written(d, layout)))
-            .when(day.isNull() & swapped.between(0, last), _let(late, lambda d: written(d, other)))
+            F.when(day.between(0, last), _let(_new_day(day, key), lambda d: written(d, layout)))
+            .when(day.isNull() & swapped.between(0, last), _let(_new_day(swapped, key), lambda d: written(d, other)))
             .otherwise(value)
         )
 

@@ -16,6 +16,7 @@ over the clause scores gives the probability.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -31,9 +32,6 @@ from qa_analytics.sources.tables import load
 
 #: Labelled documents of each class that the lexicon and the curve are fitted on.
 SAMPLE_PER_CLASS = 5000
-#: Word patterns considered for the lexicon, and kept in it.
-CANDIDATES = 4000
-LEXICON_SIZE = 500
 #: A toxic document should hold this many lexicon patterns before it stops counting.
 COVER = 3
 THRESHOLD = 0.7
@@ -46,7 +44,7 @@ NEGATIONS = "not never no nicht nie kein keine ne jamais nunca".split()
 REPORTS = "said says wrote claimed quoted sagte schrieb dit écrit dijo escribió".split()
 
 _WORD = re.compile(r"[^\W\d_]+")
-_CLAUSE = re.compile(r"[.,;:!?\n]+")
+_CLAUSE = re.compile(r"([.,;:!?\n]+)")
 
 
 @dataclass
@@ -63,6 +61,15 @@ class Transducer:
 SYMBOLS = ("insult", "threat", "target", "negation", "report", "word")
 
 
+#: Place of the reported-speech machine, which a comma or colon does not reset: he said, "...".
+REPORT = 1
+
+
+def after_comma(states: tuple) -> tuple:
+    """The states in which the next clause of a sentence starts."""
+    return tuple(state if i == REPORT else 0 for i, state in enumerate(states))
+
+
 def compose(machines: list[Transducer]) -> dict[tuple, dict[str, tuple[tuple, str, float]]]:
     """One table of all state tuples that can be reached: symbol -> (next states, output, weight)."""
     start = (0,) * len(machines)
@@ -80,7 +87,7 @@ def compose(machines: list[Transducer]) -> dict[tuple, dict[str, tuple[tuple, st
                 weight *= w
                 after.append(state)
             table[states][symbol] = (tuple(after), out, weight)
-            todo.append(tuple(after))
+            todo += [tuple(after), after_comma(tuple(after))]
     return table
 
 
@@ -146,16 +153,17 @@ def clause_scores(text: str, lexicon: Lexicon) -> list[float]:
     heard = {lexicon[w][0] for w in set(_WORD.findall(text))}
     if "insult" not in heard and "threat" not in heard:
         return []
-    out = []
-    for clause in _CLAUSE.split(text):
-        symbols = [lexicon[w] for w in _WORD.findall(clause)]
-        state, score = (0, 0, 0), 0.0
-        for symbol, lexical in symbols:
+    out, state = [], (0, 0, 0)
+    parts = _CLAUSE.split(text)
+    for clause, mark in zip(parts[::2], [*parts[1::2], ""]):
+        score = 0.0
+        for symbol, lexical in [lexicon[w] for w in _WORD.findall(clause)]:
             state, result, weight = GRAMMAR[state][symbol]
             if result == "match":
                 score += weight * lexical
         if score:
             out.append(score)
+        state = after_comma(state) if mark.strip(",:") == "" else (0, 0, 0)
     return out
 
 
@@ -178,6 +186,11 @@ def _pattern_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out.fillna(0).astype("int64").rename_axis("pattern").reset_index()
 
 
+def least_gain(toxic_docs: int) -> int:
+    """How many more toxic documents a pattern must cover to enter the lexicon."""
+    return max(3, toxic_docs // 500)
+
+
 def _cover(found: pd.DataFrame, clean_docs: int) -> dict[str, float]:
     """Patterns that between them cover the toxic documents, dearer the more clean ones they hit."""
     toxic = found[found["label"] == 1]["hits"].tolist()
@@ -187,20 +200,27 @@ def _cover(found: pd.DataFrame, clean_docs: int) -> dict[str, float]:
             in_toxic.setdefault(p, set()).add(i)
     in_clean = Counter(p for hits in found[found["label"] == 0]["hits"] for p in hits)
     need = np.full(len(toxic), COVER)
-    least = max(3, len(toxic) // 500)
+    least = least_gain(len(toxic))
     lexicon: dict[str, float] = {}
-    while in_toxic and len(lexicon) < LEXICON_SIZE:
-        gain = {
-            p: sum(need[list(docs)] > 0) - 2 * len(toxic) * in_clean[p] / max(1, clean_docs) for p, docs in in_toxic.items()
-        }
-        best = max(gain, key=lambda p: (gain[p], -len(p), p))
-        if gain[best] < least:
-            break
-        docs = in_toxic.pop(best)
+
+    def gain(p: str) -> float:
+        return sum(need[list(in_toxic[p])] > 0) - 2 * len(toxic) * in_clean[p] / max(1, clean_docs)
+
+    # Gains only fall while documents get covered, so a pattern whose gain is still the best of all is next.
+    queue = [(-gain(p), len(p), p) for p in in_toxic]
+    heapq.heapify(queue)
+    while queue:
+        _, size, best = heapq.heappop(queue)
+        now = gain(best)
+        if now < least:
+            continue
+        if queue and (-now, size, best) > queue[0]:
+            heapq.heappush(queue, (-now, size, best))
+            continue
+        docs = in_toxic[best]
         rate = (len(docs) + 0.5) / len(toxic), (in_clean[best] + 0.5) / max(1, clean_docs)
         lexicon[best] = float(np.clip(np.log(rate[0] / rate[1]) / 4, 0.1, 1.5))
         need[list(docs)] -= 1
-        in_toxic = {p: d for p, d in in_toxic.items() if gain[p] >= least}
     return lexicon
 
 
@@ -215,14 +235,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if not sizes.get(1):
         return lambda text: 0.0
-    rate = F.col("toxic") / sizes[1] - 2 * F.col("clean") / max(1, sizes.get(0, 0))
+    gain = F.col("toxic") - F.col("clean") * (2 * sizes[1] / max(1, sizes.get(0, 0)))
     counts = sample.mapInPandas(_pattern_counts, "pattern string, toxic long, clean long").groupBy("pattern").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
-    best = {
-        r["pattern"] for r in counts.where((F.col("toxic") >= 3) & (rate > 0)).orderBy(rate.desc(), "pattern")
-        .limit(CANDIDATES).collect()
-    }
+    # The labelled sample is bounded, and so are the patterns that it has often enough.
+    best = {r["pattern"] for r in counts.where(gain >= least_gain(sizes[1])).select("pattern").collect()}
 
     def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

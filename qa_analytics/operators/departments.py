@@ -37,6 +37,11 @@ def mentions(answer: Column, depts: list[Department]) -> Column:
     return F.filter(hits, lambda c: c.isNotNull())
 
 
+def keywords_only(answer: Column, depts: list[Department]) -> Column:
+    """The keywords that the answer contains, a line each: a short text with the same mentions."""
+    return F.array_join(F.array_compact(F.array(*[F.when(answer.contains(F.lit(d.keyword)), F.lit(d.keyword)) for d in depts])), "\n")
+
+
 def mentions_any(answer: Column, depts: list[Department]) -> Column:
     """True when the answer contains any keyword; NULL answers give false."""
     test = F.lit(False)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,16 @@ def keep_latest_load(records: DataFrame) -> DataFrame:
 def warehouse_dedup(records: DataFrame) -> DataFrame:
     """Latest load per day, then exact repeats over all columns removed (NULLs equal)."""
     return keep_latest_load(records).dropDuplicates()
+
+
+def warehouse_dedup_for_counts(records: DataFrame, **columns: Column) -> DataFrame:
+    """The rows of ``warehouse_dedup`` with the given columns only, for reports that need little of each row.
+
+    Repeats are told by a 128-bit hash of the whole row, taken where it is read, so
+    that texts don't cross the network. Which columns are NULL is hashed as well, since
+    the hash function passes over NULLs.
+    """
+    row = [*[F.col(c).isNull() for c in records.columns], *[F.col(c) for c in records.columns]]
+    hashes = {"_row": F.xxhash64(*row), "_row_again": F.xxhash64(F.lit(1), *row)}
+    latest = keep_latest_load(records).withColumns(hashes)
+    return latest.select(*[value.alias(name) for name, value in columns.items()], *hashes).dropDuplicates().drop(*hashes)

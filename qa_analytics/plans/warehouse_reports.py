@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from qa_analytics.functions.text import NO_CONTENT, clean_label, normalize_text
 from qa_analytics.operators import departments as dep
 from qa_analytics.operators import doctors, duplicates, models, sketches, text_stats
-from qa_analytics.operators.warehouse import warehouse_dedup
+from qa_analytics.operators.warehouse import keep_latest_load, warehouse_dedup, warehouse_dedup_for_counts
 from qa_analytics.sources.storage import checkpoint_root, work_dir
 from qa_analytics.sources.tables import load
 
@@ -30,6 +30,12 @@ def _keywords(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "department_keywords")
 
 
+def _mentions_once(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Deduplicated rows with ``columns`` and an answer cut down to the department keywords in it."""
+    answer = dep.keywords_only(F.col("qus_answer"), dep.load_departments(_keywords(spark, root)))
+    return warehouse_dedup_for_counts(_archive(spark, root), **{c: F.col(c) for c in columns}, qus_answer=answer)
+
+
 def tag_departments(spark: SparkSession, root: str) -> DataFrame:
     """Every warehouse row with each department its answer mentions."""
     tagged = dep.tag_departments(_archive(spark, root), _keywords(spark, root))
@@ -58,30 +64,34 @@ def warehouse_dedup_job(spark: SparkSession, root: str) -> DataFrame:
 
 def department_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Trailing seven-day department counts and shares over deduplicated rows."""
-    return dep.department_weekly_trend(warehouse_dedup(_archive(spark, root)), _keywords(spark, root))
+    return dep.department_weekly_trend(_mentions_once(spark, root, "std_day"), _keywords(spark, root))
 
 
 def doctor_answer_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per doctor: answers, days, first and last day, department mentions and name."""
     depts = dep.load_departments(_keywords(spark, root))
-    out = doctors.doctor_answer_counts(warehouse_dedup(_archive(spark, root)), depts)
+    out = doctors.doctor_answer_counts(_mentions_once(spark, root, "std_day", "qus_doc_id", "qus_doc"), depts)
     return out.select("qus_doc_id", "name", "answers", "days", "first_day", "last_day", "dept_mentions")
 
 
 def doctor_activity_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Per doctor: active days, runs of consecutive days and the longest run with its first and last day."""
-    return doctors.activity_streaks(warehouse_dedup(_archive(spark, root)))
+    # Repeated rows add no active day.
+    return doctors.activity_streaks(keep_latest_load(_archive(spark, root)))
 
 
 def top_doctors_per_department(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per department, the ten doctors with most mentioning answers."""
-    rows = warehouse_dedup(_archive(spark, root)).where(F.col("qus_doc_id").isNotNull())
+    rows = _mentions_once(spark, root, "qus_doc_id").where(F.col("qus_doc_id").isNotNull())
     return dep.top_doctors(dep.tag_departments(rows, _keywords(spark, root)), k)
 
 
 def category_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per day and trimmed, NFC category: rows, 'No Content' questions and empty answers."""
-    return text_stats.category_daily_counts(warehouse_dedup(_archive(spark, root)))
+    # The report only asks whether a text is empty or the short note for a missing question.
+    starts = {c: F.substring(c, 1, len(NO_CONTENT) + 1) for c in ("qus_content", "qus_answer")}
+    rows = warehouse_dedup_for_counts(_archive(spark, root), std_day=F.col("std_day"), qus_dir=F.col("qus_dir"), **starts)
+    return text_stats.category_daily_counts(rows)
 
 
 def keyword_search(spark: SparkSession, root: str, term: str = "MRI") -> DataFrame:
@@ -91,7 +101,7 @@ def keyword_search(spark: SparkSession, root: str, term: str = "MRI") -> DataFra
 
 def department_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Rows mentioning both departments of every ordered pair."""
-    return dep.department_cooccurrence(warehouse_dedup(_archive(spark, root)), _keywords(spark, root))
+    return dep.department_cooccurrence(_mentions_once(spark, root), _keywords(spark, root))
 
 
 def doctor_first_seen_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -222,8 +232,11 @@ def approx_top_terms(spark: SparkSession, root: str, min_share: float = 0.005) -
     so memory per task stays bounded by the hash-aggregate spill, and the
     result is within any tolerance of the exact share.
     """
-    tagged = dep.tag_departments(_archive(spark, root), _keywords(spark, root))
-    answers = tagged.select("dept_code", normalize_text(F.col("qus_answer")).alias("qus_answer"))
+    found = dep.mentions(F.col("qus_answer"), dep.load_departments(_keywords(spark, root)))
+    tagged = _archive(spark, root).select(found.alias("departments"), "qus_answer").where(F.size("departments") > 0)
+    # Normalized once for each answer, not for each department in it.
+    clean = tagged.select("departments", normalize_text(F.col("qus_answer")).alias("qus_answer"))
+    answers = clean.select(F.explode("departments").alias("dept_code"), "qus_answer")
     counts = text_stats.term_counts(answers, "qus_answer", ["dept_code"])
     totals = counts.groupBy("dept_code").agg(F.sum("n").alias("total"))
     out = counts.join(totals, "dept_code").where(F.col("n") >= F.col("total") * F.lit(min_share))

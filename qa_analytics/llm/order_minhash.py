@@ -1,7 +1,7 @@
 """Order MinHash fingerprints: likeness of texts that follows their edit distance.
 
 A plain MinHash compares sets of k-mers and cannot see their order. Here the
-k-mers (runs of words) are numbered by occurrence, so that repeats count, and
+k-mers (runs of words, or of characters in very long words) are numbered by occurrence, so that repeats count, and
 hashed into bins. From each bin the two smallest are taken, put back into text
 order and hashed together. Two texts agree in a bin only if they share both
 k-mers in the same order; the share of agreeing bins is their likeness.
@@ -12,6 +12,8 @@ for two sorts, and runs inside the JVM.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from qa_analytics.sources.tables import load
 
 #: Words in a k-mer.
 WORDS = 2
+#: Words of more bytes, as in scripts without spaces, are read as runs of so many characters.
+LONG_WORD_BYTES = 48
+RUN_CHARS = 4
 #: Of each k-mer's 64-bit hash, the top five bits name its bin: 32 bins.
 BIN_SHIFT = 59
 #: The lowest 24 bits of a k-mer's number hold its place in the text, the others its hash.
@@ -47,6 +52,24 @@ def _placed(value: Column, place: Column) -> Column:
     return value.bitwiseAND(F.lit(~PLACES)).bitwiseOR(place)
 
 
+def _character_runs(word: Column) -> Column:
+    """Every run of ``RUN_CHARS`` neighbouring characters of a word."""
+    return _let(F.split(word, ""), lambda c: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(c) - RUN_CHARS, F.lit(0))),
+        lambda i: F.concat_ws("", *[F.get(c, i + k) for k in range(RUN_CHARS)]),
+    ))
+
+
+def _cut_long(words: Column) -> Column:
+    """Words with each long one replaced by its character runs, so that an edit changes only a part of them."""
+    def is_long(w: Column) -> Column:
+        return F.octet_length(w) > LONG_WORD_BYTES
+
+    return F.when(F.exists(words, is_long), F.flatten(
+        F.transform(words, lambda w: F.when(is_long(w), _character_runs(w)).otherwise(F.array(w)))
+    )).otherwise(words)
+
+
 def _kmers(words: Column, size: int) -> Column:
     """Every run of ``size`` words as a placed hash; a shorter text is one k-mer."""
     last = F.greatest(F.size(words) - size, F.lit(0)).cast("long")
@@ -85,7 +108,7 @@ def _signature(kmers: Column) -> Column:
 def fingerprint(text: Column, words: int = WORDS) -> Column:
     """Order MinHash of a text as an array of at most 32 hashes; a null text counts as empty."""
     split = F.split(F.coalesce(text, F.lit("")), r"\s+")
-    kmers = _let(split, lambda w: F.sort_array(_kmers(w, words)))
+    kmers = _let(_let(split, _cut_long), lambda w: F.sort_array(_kmers(w, words)))
     numbered = _let(kmers, lambda k: F.sort_array(_numbered(k)))
     return _let(numbered, _signature)
 
@@ -99,6 +122,21 @@ def as_text(signature: Column) -> Column:
     return F.array_join(F.transform(signature, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
+def _run_before(heads: DataFrame, block: int) -> DataFrame:
+    """``heads(_run, _first)`` with ``_run`` replaced by the run before it; the last run is before the first.
+
+    Runs are put in order within blocks of ``block`` neighbouring numbers, and only the
+    blocks' last runs all together: with as many blocks as runs in a block, no task
+    orders more than about the square root of all runs.
+    """
+    heads = heads.withColumn("_block", F.floor(F.col("_run") / block))
+    blocks = heads.groupBy("_block").agg(F.max("_run").alias("_last"))
+    last_before = F.coalesce(F.lag("_last").over(Window.orderBy("_block")), F.max("_last").over(Window.partitionBy()))
+    blocks = blocks.select("_block", last_before.alias("_last"))
+    before = F.coalesce(F.lag("_run").over(Window.partitionBy("_block").orderBy("_run")), F.col("_last"))
+    return heads.join(blocks, "_block").select("_first", before.alias("_run"))
+
+
 def with_next(docs: DataFrame, columns: list[str], added: dict[str, Column]) -> DataFrame:
     """``docs`` with the ``added`` columns, and ``next_<column>`` taken from the next row by ``doc_id``.
 
@@ -106,7 +144,7 @@ def with_next(docs: DataFrame, columns: list[str], added: dict[str, Column]) ->
 
     Rows are dealt out in runs of neighbouring ids, so no task orders the whole
     table. The first row of each run is also placed at the end of the run before.
-    Repeated ids follow one another; null ids come first.
+    Repeated ids follow one another, by a hash of their rows; null ids come first.
     """
     span = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
     low, high, rows = span[0] or 0, span[1] or 0, span[2]
@@ -114,14 +152,12 @@ def with_next(docs: DataFrame, columns: list[str], added: dict[str, Column]) ->
     run = F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1))
     dealt = docs.withColumns({"_run": run, "_end": F.lit(False)})
     heads = docs.groupBy(run.alias("_run")).agg(F.min("doc_id").alias("_first"))
-    # One row per run: the numbers alone are put in order, the rows join them.
-    before = F.coalesce(F.lag("_run").over(Window.orderBy("_run")), F.max("_run").over(Window.partitionBy()))
     # Written first, so that its size is known when the join with the documents is planned.
-    heads = stored(heads.select("_first", before.alias("_run")), "run-heads")
+    heads = stored(_run_before(stored(heads, "run-heads"), math.isqrt(rows // RUN_DOCS) + 1), "run-ends")
     ends = docs.join(heads, F.col("doc_id").eqNullSafe(F.col("_first"))).select(
         *docs.columns, "_run", F.lit(True).alias("_end")
     )
-    line = Window.partitionBy("_run").orderBy("_end", "doc_id")
+    line = Window.partitionBy("_run").orderBy("_end", "doc_id", F.xxhash64(*docs.columns))
     out = dealt.unionByName(ends).withColumns(added).select(
         *docs.columns, *added, "_end", *[F.lead(c).over(line).alias(f"next_{c}") for c in columns]
     )

@@ -3,12 +3,12 @@
 A merge-type vocabulary builds a word from characters by merging, best score
 first. Here each merge is skipped with a given probability when its turn comes.
 The skips are drawn anew for every occurrence of a word, from a hash of the seed,
-the document and the word's place in it. So a word is split in ever different ways,
-within a document too, which makes a model robust to segmentation, while the same
-seed always gives the same ids again.
+the document, the word's place in it and the turn. So a word is split in ever
+different ways, within a document too, which makes a model robust to segmentation,
+while the same seed always gives the same ids again.
 
-The ids of a word depend only on which turns were skipped. They are remembered by
-word and skipped turns, so that most draws end in a lookup instead of new merges.
+The words of many texts take their turns side by side, as rows of arrays. The few
+words that are long or hold characters outside the vocabulary are merged one by one.
 
 Text is not normalised: decoding the ids gives back the exact text.
 """
@@ -18,8 +18,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -33,15 +32,19 @@ from qa_analytics.sources.tables import load
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 17
-#: Splits that a worker remembers, and the longest words that it remembers them of.
-CACHE_SPLITS = 800_000
-CACHE_CHARS = 16
+#: Words of at most this many characters are merged side by side, so many at a time; below 32.
+SHORT_CHARS = 16
+WORDS_AT_ONCE = 1 << 13
+#: Characters of texts that are encoded together.
+CHARS_AT_ONCE = 1 << 20
 SPACE = "▁"
-NEVER = 1 << 16
+#: Number of no piece, and the turn of a pair that never merges.
+NONE = (1 << 16) - 1
+NEVER = NONE << 5
 
-# Runs of letters and runs of other characters, each with the spaces before it; and whole words.
-_FINE = re.compile(r" *[^\W\d_²]+| *(?:(?! )[\W\d_²])+| +")
-_COARSE = re.compile(" *[^ ]+| +")
+# Runs of letters and runs of other characters, each with the spaces before it.
+_LETTERS = re.compile(r"[^\W\d_²]+")
+_RUN = re.compile(r" *(?:[^\W\d_²]+|(?:(?! )[\W\d_²])+|)")
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -52,18 +55,6 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _Made(dict):
-    """A dictionary that makes what it lacks."""
-
-    def __init__(self, make) -> None:
-        super().__init__()
-        self._make = make
-
-    def __missing__(self, key):
-        value = self[key] = self._make(key)
-        return value
-
-
 class MergeDropout:
     """Encoder and decoder over the pieces of a SentencePiece BPE model with byte fallback."""
 
@@ -83,69 +74,79 @@ class MergeDropout:
                 self.raw.append(piece.replace(SPACE, " ").encode())
                 self.ids[piece.replace(SPACE, " ")] = i
                 self.rank[piece.replace(SPACE, " ")] = -model.get_score(i)
-        # Texts may be cut where no piece of the vocabulary reaches across; shorter cuts repeat more often.
-        fine = all(len(_FINE.findall(piece)) == 1 for piece in self.rank)
-        self._cut = _FINE if fine else _COARSE
-        # Pieces by number: what each two neighbours merge into. Merging goes by score.
+        if len(self.raw) > NONE:
+            raise ValueError(f"the vocabulary may hold at most {NONE} pieces")
+        # Pieces numbered in the order in which they are merged, and what each two of them merge into.
         order = sorted(self.rank, key=self.rank.__getitem__)
-        self._place = {piece: i for i, piece in enumerate(order)}
-        self._by_place = array("H", map(self.ids.__getitem__, order))
-        self._merge = {
-            self._place[piece[:i]] << 16 | self._place[piece[i:]]: self._place[piece]
-            for piece in order for i in range(1, len(piece))
-            if piece[:i] in self._place and piece[i:] in self._place
-        }
+        place = {piece: i for i, piece in enumerate(order)}
+        self._by_place = np.array([self.ids[piece] for piece in order], dtype=np.uint16)
+        merges = sorted(
+            (place[piece[:i]] << 16 | place[piece[i:]], place[piece])
+            for piece in order for i in range(1, len(piece)) if piece[:i] in place and piece[i:] in place
+        )
+        self._pairs, self._merged = np.array([*merges, (NONE << 16 | NONE, NONE)], dtype=np.uint32).T.copy()
+        # By code point: the number of a character's piece, and its kind: 0 space, 1 letter, 2 other.
+        self._char = np.full(0x110000, NONE, dtype=np.uint16)
+        for piece in filter(lambda p: len(p) == 1, order):
+            self._char[ord(piece)] = place[piece]
+        self._kind = np.full(0x110000, 2, dtype=np.uint8)
+        # Texts may be cut where no piece of the vocabulary reaches across; shorter cuts merge faster.
+        if all(map(_RUN.fullmatch, order)):
+            for run in _LETTERS.finditer("".join(map(chr, range(0x110000)))):
+                self._kind[run.start() : run.end()] = 1
+        self._kind[ord(" ")] = 0
         self._seed = seed
-        # A number below the k-th bound lets k merges or more pass before the next skip.
-        bounds = []
-        while 0 < dropout and (bound := int((1 - dropout) ** (len(bounds) + 1) * 2**64)):
-            bounds.append(bound)
-        self._bounds = np.array(bounds[::-1], dtype=np.uint64)
-        self._drops = dropout > 0
-        self._forget()
-
-    def _forget(self) -> None:
-        """Starts with no remembered splits; number 0 stands for words that are not remembered."""
-        # Strings and bytes only: Python's garbage collector would walk through containers again and again.
-        self._ids, self._turns, self._words, self._skips = [b""], array("q", [0]), [""], [b""]
-        self._whole, self._skipped = _Made(self._first), _Made(self._skip)
-
-    def _first(self, word: str) -> int:
-        """Number of the split without skips; zero for long words and those with characters outside the vocabulary."""
-        short = len(word) <= CACHE_CHARS and all(map(self._place.__contains__, word))
-        return self._split(word, b"") if short else 0
-
-    def _skip(self, key: int) -> int:
-        """Number of the split that leaves split ``key >> 16`` by skipping turn ``key & 0xFFFF``."""
-        before = key >> 16
-        return self._split(self._words[before], self._skips[before] + bytes([key & 0xFFFF]))
-
-    def _split(self, word: str, skips: bytes) -> int:
-        """Number of a new split: all merges of a short word but those whose turns are skipped."""
-        merged, parts, turn = self._merge.get, [*map(self._place.__getitem__, word)], 0
-        pairs = [merged(a << 16 | b, NEVER) for a, b in zip(parts, parts[1:])]
-        while pairs and (best := min(pairs)) < NEVER:
-            i = pairs.index(best)
-            if turn in skips:
-                pairs[i] = NEVER
-            else:
-                parts[i] = best
-                del parts[i + 1], pairs[i]
-                if i:
-                    pairs[i - 1] = merged(parts[i - 1] << 16 | best, NEVER)
-                if i < len(pairs):
-                    pairs[i] = merged(best << 16 | parts[i + 1], NEVER)
-            turn += 1
-        self._ids.append(array("H", map(self._by_place.__getitem__, parts)).tobytes())
-        self._turns.append(turn)
-        self._words.append(word)
-        self._skips.append(skips)
-        return len(self._ids) - 1
-
-    def _long(self, word: str, state: np.ndarray) -> bytes:
-        """Ids of a long word, whose skips are drawn from ``state`` on; its time is nearly linear in its length."""
+        self._bound = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
+
+    def _turn(self, left: np.ndarray, right: np.ndarray, row: np.ndarray | int) -> np.ndarray:
+        """When two neighbours merge: the number of the merged piece, then the row of the left one."""
+        pair = left << np.uint32(16) | right
+        at = np.searchsorted(self._pairs, pair)
+        merged = np.where(self._pairs[at] == pair, self._merged[at], np.uint32(NONE))
+        return np.where(merged == NONE, NEVER, merged.astype(np.int32) << 5 | row)
+
+    def _merge(self, chars: np.ndarray, start: np.ndarray, length: np.ndarray, state: np.ndarray) -> None:
+        """Merges the words at ``start``; ``chars`` then holds each piece where it begins, and no piece elsewhere.
+
+        Row r of the arrays holds what begins at the r-th character of each word; one row more stays empty.
+        """
+        n, rows = len(start), int(length.max()) + 1
+        row = np.arange(rows)[:, None]
+        inside = row < length
+        source = np.where(inside, start + row, 0)
+        parts = np.where(inside, chars[source], NONE).astype(np.uint32)
+        turns = np.full((rows, n), NEVER, dtype=np.int32)
+        turns[:-1] = self._turn(parts[:-1], parts[1:], row[:-1])
+        grid, parts, flat = parts, parts.ravel(), turns.ravel()
+        cells = np.arange(rows * n)
+        after, before = cells + n, cells - n
+        before[:n] += rows * n
+        for number in range(3 * rows):
+            best = turns.min(axis=0)
+            word = np.flatnonzero(best < NEVER)
+            if not len(word):
+                break
+            best = best[word]
+            here = (best & 31) * n + word
+            flat[here] = NEVER
+            kept = _mixed(state[word] + np.uint64(number)) >= self._bound
+            here, merged = here[kept], (best[kept] >> 5).astype(np.uint32)
+            gone, left = after[here], before[here]
+            right = after[gone]
+            after[here] = right
+            # The last part of the longest words has nothing after it but the empty row.
+            right = np.where(right < rows * n, right, right - n)
+            before[right] = here
+            parts[here], parts[gone], flat[gone] = merged, NONE, NEVER
+            flat[here] = self._turn(merged, parts[right], here // n)
+            flat[left] = self._turn(parts[left], merged, left // n)
+        chars[source[inside]] = grid[inside]
+
+    def _long(self, word: str, state: np.ndarray) -> list[int]:
+        """Ids of any word, with the same skips; its time is nearly linear in its length."""
         rank, size, turn = self.rank, len(word), 0
-        skip, state = self._passed(state), state.copy()
+        # Every merge adds at most two candidates to the first ones.
+        skipped = (_mixed(state + np.arange(3 * size, dtype=np.uint64)) < self._bound).tolist()
         parts: list[str] = list(word)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
         agenda = [(rank[word[a : a + 2]], a, word[a : a + 2]) for a in range(size - 1) if word[a : a + 2] in rank]
@@ -156,9 +157,7 @@ class MergeDropout:
             if b >= size or not parts[a] or parts[a] + parts[b] != both:
                 continue
             turn += 1
-            if self._drops and turn > skip[0]:
-                state = _mixed(state)
-                skip = turn + self._passed(state)
+            if skipped[turn - 1]:
                 continue
             parts[a], parts[b] = both, ""
             c = after[a] = after[b]
@@ -169,7 +168,7 @@ class MergeDropout:
                     heapq.heappush(agenda, (rank[both], left, both))
         return self._spelled([p for p in parts if p])
 
-    def _spelled(self, pieces: list[str]) -> bytes:
+    def _spelled(self, pieces: list[str]) -> list[int]:
         out: list[int] = []
         for piece in pieces:
             # A literal word-boundary sign is kept apart from a space by spelling it in bytes.
@@ -178,47 +177,70 @@ class MergeDropout:
                 out.extend(self.ids[f"<0x{b:02X}>"] for b in piece.encode("utf-8", "surrogatepass"))
             else:
                 out.append(known)
-        return array("H", out).tobytes()
+        return out
 
-    def _passed(self, state: np.ndarray) -> np.ndarray:
-        """How many merges pass before the next skip, drawn from each number."""
-        return len(self._bounds) - np.searchsorted(self._bounds, state, side="right")
-
-    def encode(self, text: str, document: object = None) -> np.ndarray:
-        """Ids of a text, which is given a leading space as every word has one.
+    def encode_all(self, texts: Sequence[str], documents: Sequence[object]) -> list[np.ndarray]:
+        """Ids of each text, which is given a leading space as every word has one.
 
-        ``document`` names the text: another name gives other skips.
+        ``documents`` name the texts: another name gives other skips.
         """
-        if len(self._ids) > CACHE_SPLITS:
-            self._forget()
-        words = self._cut.findall(" " + text)
-        split = np.fromiter(map(self._whole.__getitem__, words), np.int64, len(words))
-        first = np.uint64(xxhash.xxh64_intdigest(str(document), self._seed))
-        state = _mixed(_mixed(np.arange(len(words), dtype=np.uint64)) ^ first)
-        if self._drops:
-            at, turn, drawn = np.arange(len(words)), self._passed(state), state
-            while True:
-                # Those whose next skip comes before their merges end.
-                more = turn < np.frombuffer(self._turns, np.int64)[split[at]]
-                at, turn, drawn = at[more], turn[more], _mixed(drawn[more])
-                if not len(at):
-                    break
-                keys = (split[at] << 16 | turn).tolist()
-                split[at] = np.fromiter(map(self._skipped.__getitem__, keys), np.int64, len(keys))
-                turn = turn + 1 + self._passed(drawn)
-        out = list(map(self._ids.__getitem__, split.tolist()))
-        for i in np.flatnonzero(split == 0).tolist():
-            out[i] = self._long(words[i], state[i : i + 1])
-        return np.frombuffer(b"".join(out), dtype=np.uint16)
+        if not len(texts):
+            return []
+        joined = " " + " ".join(texts)
+        points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        size = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        begin = np.cumsum(size) - size
+        kind = self._kind[points]
+        starts = np.ones(len(points), dtype=bool)
+        starts[1:] = (kind[1:] != kind[:-1]) & (kind[:-1] != 0)
+        starts[begin] = True
+        start = np.flatnonzero(starts)
+        length = np.diff(start, append=len(points))
+        first = np.searchsorted(start, begin)
+        text = np.repeat(np.arange(len(texts)), np.diff(first, append=len(start)))
+        seeds = np.array([xxhash.xxh64_intdigest(str(d), self._seed) for d in documents], dtype=np.uint64)
+        state = _mixed(_mixed((np.arange(len(start)) - first[text]).astype(np.uint64)) ^ seeds[text])
+
+        chars = self._char[points]
+        alone = (length > SHORT_CHARS) | np.logical_or.reduceat(chars == NONE, start)
+        together = np.flatnonzero(~alone)
+        together = together[np.argsort(length[together], kind="stable")]
+        for at in range(0, len(together), WORDS_AT_ONCE):
+            some = together[at : at + WORDS_AT_ONCE]
+            self._merge(chars, start[some], length[some], state[some])
+        alone = np.flatnonzero(alone)
+        chars[_ranges(start[alone], length[alone])] = NONE
+        begins = chars != NONE
+        ids = self._by_place[chars[begins]]
+        ends = np.cumsum(np.add.reduceat(begins, begin, dtype=np.int64))
+        if len(alone):
+            spelled = [
+                self._long(joined[a : a + n], state[w : w + 1])
+                for w, a, n in zip(alone.tolist(), start[alone].tolist(), length[alone].tolist())
+            ]
+            sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
+            place = np.cumsum(begins)[start[alone]]
+            ids = np.insert(ids, np.repeat(place, sizes), np.concatenate(spelled).astype(np.uint16))
+            ends += np.cumsum(np.bincount(text[alone], sizes, len(texts))).astype(np.int64)
+        return np.split(ids, ends[:-1])
+
+    def encode(self, text: str, document: object = None) -> np.ndarray:
+        """Ids of one text; ``document`` names it."""
+        return self.encode_all([text], [document])[0]
 
     def decode(self, ids) -> str:
         """The text that was encoded."""
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
+def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """All numbers from each start on, as many as its length."""
+    return np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)
+
+
 @lru_cache(maxsize=1)
 def _coder(model_path: str, dropout: float, seed: int) -> MergeDropout:
-    """One encoder for all tasks of a worker, so that they share what it remembers."""
+    """One encoder for all tasks of a worker, so that its tables are built once."""
     return MergeDropout(model_path, dropout, seed)
 
 
@@ -232,10 +254,11 @@ def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = _coder(model_path, dropout, seed)
         for b in batches:
-            for at in range(0, len(b), 1000):
-                part = b.iloc[at : at + 1000]
+            # Encoded together up to a total length, so that memory follows the longest text only.
+            reached = np.cumsum([len(t or "") for t in b["text"]]) // CHARS_AT_ONCE
+            for _, part in b.groupby(reached):
                 texts = [t or "" for t in part["text"]]
-                ids = [coder.encode(t, d) for d, t in zip(part["doc_id"], texts)]
+                ids = coder.encode_all(texts, part["doc_id"].tolist())
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].to_numpy(),
                     "n_ids": [len(i) for i in ids],

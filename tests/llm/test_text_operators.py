@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -64,9 +65,27 @@ def test_each_occurrence_of_a_word_is_split_anew(tokenizers, monkeypatch):
     splits = "|".join(pieces).split("| ")
     assert len(set(splits)) > 20 and coder.decode(ids.tolist()) == text
     assert ids.tolist() != coder.encode(text, 2).tolist()
-    # Remembered and unremembered words are split alike.
-    monkeypatch.setattr(merge_dropout, "CACHE_CHARS", 0)
-    assert merge_dropout.MergeDropout(path).encode(text, 1).tolist() == ids.tolist()
+    # Words merged side by side and one by one are split alike.
+    monkeypatch.setattr(merge_dropout, "SHORT_CHARS", 0)
+    assert coder.encode(text, 1).tolist() == ids.tolist()
+
+
+def test_without_dropout_ids_are_those_of_the_vocabularys_own_encoder(tokenizers):
+    path = f"{tokenizers}/{merge_dropout.MODEL_FILE}"
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    rng = random.Random(5)
+    texts = [
+        " ".join("".join(rng.choices("aeinorstlABz019.,-é語😀", k=rng.randint(1, 20))) for _ in range(rng.randint(1, 30)))
+        for _ in range(400)
+    ]
+    coder = merge_dropout.MergeDropout(path, dropout=0.0)
+    assert [i.tolist() for i in coder.encode_all(texts, range(400))] == model.encode(texts)
+    # Texts encoded together or alone get the same ids, empty ones too.
+    texts += ["", " ", "  a  b ", "▁", "x" * 5000]
+    coder = merge_dropout.MergeDropout(path, dropout=0.4)
+    together = coder.encode_all(texts, range(405))
+    assert [i.tolist() for i in together] == [coder.encode(t, d).tolist() for d, t in enumerate(texts)]
+    assert [coder.decode(i.tolist()) for i in together] == texts
 
 
 def test_pseudonyms_keep_format_and_links(spark, odd):
@@ -130,6 +149,28 @@ def test_order_minhash_follows_order_and_edits(spark, odd):
     assert order_minhash.edit_fingerprints(odd.limit(0)).count() == 0
 
 
+def test_an_edit_of_a_text_without_spaces_leaves_a_likeness(spark):
+    rng = random.Random(3)
+    text = "".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(400))
+    token = "".join(rng.choices("abcdefghij0123456789", k=400))
+    rows = [(t, t[:300] + t[:100]) for t in (text, token)] + [(text, token)]
+    near = [r[0] for r in spark.createDataFrame(rows, "a string, b string").coalesce(1).select(
+        order_minhash.likeness(order_minhash.fingerprint(F.col("a")), order_minhash.fingerprint(F.col("b")))
+    ).collect()]
+    assert near[0] > 0.3 and near[1] > 0.3 and near[2] == 0
+
+
+def test_rows_that_share_an_id_keep_one_order(spark):
+    rows = [(i % 7, f"t{i}") for i in range(60)]
+    got = [
+        {(r.doc_id, r.text): r.next_text for r in order_minhash.with_next(
+            spark.createDataFrame(some, "doc_id long, text string").repartition(parts), ["text"], {}
+        ).collect()}
+        for some, parts in ((rows, 1), (rows[::-1], 5))
+    ]
+    assert got[0] == got[1] and len(set(got[0].values())) == 60
+
+
 def test_next_document_matches_a_sorted_list(spark):
     ids = sorted(random.Random(2).sample(range(10**6), 3000))
     docs = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")

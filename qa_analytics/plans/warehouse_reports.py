@@ -283,11 +283,17 @@ def near_duplicate_answers(spark: SparkSession, root: str, threshold: float = 0.
 
 # Records before this day train the classifier; records from it on test it.
 CLASSIFIER_SPLIT_DAY = "2022-06-01"
+# Earlier records that train it at most, give or take a few in a thousand; all later ones are scored.
+CLASSIFIER_TRAINING_ROWS = 1_000_000
 
 
-def question_category_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+def question_category_classifier(
+    spark: SparkSession, root: str, model_path: str | None = None, training_rows: int = CLASSIFIER_TRAINING_ROWS
+) -> DataFrame:
     """Train a board-category classifier on earlier records and report its accuracy on later ones.
 
+    Of more than ``training_rows`` earlier records, about that many are drawn by hash:
+    a model of fixed size gains little from more, while every pass of the fit reads them all.
     The fitted model is saved under ``model_path`` (by default a fresh folder in
     the shared checkpoint location) for scoring new records.
     """
@@ -299,7 +305,7 @@ def question_category_classifier(spark: SparkSession, root: str, model_path: str
     data = rows.select("std_day", clean_label(F.col("qus_dir")).alias("label"), terms.alias("terms")).checkpoint()
     train = data.where(F.col("std_day") < F.lit(CLASSIFIER_SPLIT_DAY).cast("date"))
     test = data.where(F.col("std_day") >= F.lit(CLASSIFIER_SPLIT_DAY).cast("date"))
-    model = models.category_classifier().fit(train)
+    model = models.category_classifier().fit(models.drawn_by_hash(train, training_rows))
     model.write().save(model_path or work_dir(spark, "category_classifier") + "/model")
     predicted = models.predicted_labels(model, model.transform(test))
     return models.accuracy_by_label(predicted).select("label", "n_test", "correct", "accuracy")

@@ -36,6 +36,15 @@ def test_classifier_beats_the_majority_label_on_later_days(spark, data_dir):
     assert scored.select("predicted").first().predicted in set(train) | {"<unseen>"}
 
 
+def test_training_rows_are_drawn_by_their_own_hash(spark):
+    rows = spark.range(20_000).select("id", F.array(F.col("id").cast("string")).alias("terms"))
+    drawn = {r.id for r in models.drawn_by_hash(rows, 5000).collect()}
+    assert abs(len(drawn) - 5000) < 300
+    assert drawn == {r.id for r in models.drawn_by_hash(rows.repartition(7), 5000).collect()}
+    assert models.drawn_by_hash(rows, 20_000).count() == 20_000
+    assert models.drawn_by_hash(rows.limit(0), 10).count() == 0
+
+
 def test_topic_clusters_cover_every_question_and_repeat_with_the_seed(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     a = sorted(tuple(r) for r in W.question_topic_clusters(spark, root).collect())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.streaming import StreamingQueryListener
 
 from qa_analytics.schemas import RECORD_FIELDS
-from qa_analytics.sources.storage import work_dir
+from qa_analytics.sources.storage import names_in, work_dir
 from qa_analytics.streaming import envelope_stream as ES
 
 SCHEMA = "file_id long, path string, landed_at timestamp_ntz, content string"
@@ -75,3 +75,16 @@ def test_each_landed_row_is_read_once(spark):
     finally:
         spark.streams.removeListener(progress)
     assert progress.rows == 39
+
+
+def test_small_json_files_share_a_batch(spark):
+    folder = work_dir(spark, "small-files")
+    files = envelopes(spark, range(1, 80)).select("file_id", "content")
+    files.repartition(4).write.partitionBy("file_id").text(f"{folder}/landing")
+    want = Counter({f"{i}-{k}": 1 for i in range(1, 80) if i % 5 for k in range(i % 4)})
+    for max_bytes, batches in ((1 << 20, range(1, 2)), (4000, range(2, 20))):
+        table, rejects, checkpoint = (f"{folder}/{max_bytes}/{name}" for name in ("table", "rejects", "checkpoint"))
+        ES.ingest_envelope_json(spark, f"{folder}/landing", table, rejects, checkpoint, max_bytes=max_bytes)
+        assert Counter(r.qus_title for r in ES.read_ingested_json(spark, table).collect()) == want
+        assert spark.read.parquet(rejects).count() == 15
+        assert len([name for name in names_in(spark, table) if name.startswith("batch_id=")]) in batches

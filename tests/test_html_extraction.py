@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from qa_analytics.functions import html as H
@@ -68,3 +69,10 @@ def test_udfs_run_on_spark(spark):
     rows = df.select(H.extract_listing("body").alias("l")).collect()
     assert len(rows[0].l.rows) == 2 and rows[0].l.has_table
     assert rows[1].l.has_table is None
+
+
+def test_pages_become_objects_a_few_at_a_time():
+    pages = ['<div class="c-heading__content">%d</div>' % i for i in range(450)]
+    parts = [part.field("question").to_pylist() for part in H.extract_detail.func(iter([pa.array(pages)]))]
+    assert [len(part) for part in parts] == [200, 200, 50]
+    assert sum(parts, []) == [str(i) for i in range(450)]

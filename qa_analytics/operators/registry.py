@@ -43,7 +43,9 @@ def parse_payloads(responses: DataFrame, root_key: str = ROOT_KEY) -> DataFrame:
     ``root_key`` names the top-level array whose element 1 holds the ``row`` list.
     """
     has_body = F.coalesce(F.col("status") == F.lit(OK), F.lit(False)) & F.col("body").isNotNull()
-    out = responses.withColumn("payload", F.when(has_body, unwrap_payload(F.col("body"))))
+    # Filters on what is parsed here would otherwise be moved below it and unwrap every body a second time.
+    unwrap_once = unwrap_payload.asNondeterministic()
+    out = responses.withColumn("payload", F.when(has_body, unwrap_once(F.col("body"))))
     out = out.withColumn("_root", F.from_json("payload", _root_schema(root_key), _OPTS))
     root = F.col("_root").getField(root_key)
     parsed_ok = F.col("_root").isNotNull() & F.col(f"_root.{_CORRUPT}").isNull()

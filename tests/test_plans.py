@@ -5,6 +5,7 @@ import io
 
 from qa_analytics.operators import listing as L
 from qa_analytics.plans import crawl_jobs as C
+from qa_analytics.plans import registry_jobs as G
 from qa_analytics.plans import warehouse_reports as W
 from qa_analytics.sources.tables import load
 
@@ -26,6 +27,11 @@ def test_one_python_pass_per_page_kind(spark, data_dir):
     assert "BatchEvalPython" not in listing + detail
 
 
+def test_registry_payloads_are_unwrapped_once(spark, data_dir):
+    plan = _plan(G.registry_column_discovery(spark, f"{data_dir}/sf0.01")).split("\n\n")[0]
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_reports_stay_in_the_jvm(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     for job in (W.department_daily_counts, W.department_weekly_trend, W.doctor_answer_counts,

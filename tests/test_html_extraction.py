@@ -1,6 +1,7 @@
 """Locating listing rows, answer paragraphs and API payloads in fetched markup."""
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -76,3 +77,21 @@ def test_pages_become_objects_a_few_at_a_time():
     parts = [part.field("question").to_pylist() for part in H.extract_detail.func(iter([pa.array(pages)]))]
     assert [len(part) for part in parts] == [200, 200, 50]
     assert sum(parts, []) == [str(i) for i in range(450)]
+
+
+def test_plain_tags_read_like_all_others():
+    def tree(node):
+        return node if isinstance(node, str) else (node.tag, node.attrs, [tree(c) for c in node.children])
+
+    pages = [
+        '<div class="a b" id="x">one<br>two &lt; <a href="/d?a=1&amp;b=2&amp;amp;">l</a></div>',
+        '<p title="a > b" title="last">a<p class="">b</div></p>c',
+        '<textarea><b>x</b></textarea><title><i>y</i></title><img src="a"><p>z</p>',
+        '<p data-x="&quot;" lang="ko">a</p><h1 a="1" a="2">b</h1>',
+    ]
+    for page in pages:
+        # Capital letters keep a tag from being plain.
+        other = re.sub(r"<(/?)([a-z])", lambda m: f"<{m[1]}{m[2].upper()}", page)
+        assert tree(H.parse(page)) == tree(H.parse(other))
+    script = H.parse('<script>var q = "</p><p>";</script><style>p{}</style><p>a</p></script>')
+    assert [c.tag for c in script.children] == ["script", "style", "p"] and H.text(script) == "a"

@@ -9,7 +9,7 @@ from qa_analytics.operators import listing as L
 from qa_analytics.operators import registry as G
 from qa_analytics.plans import crawl_jobs, registry_jobs, warehouse_jobs
 from qa_analytics.sources import warehouse as WH
-from qa_analytics.sources.storage import path_exists, work_dir
+from qa_analytics.sources.storage import names_in, path_exists, work_dir
 from qa_analytics.streaming import qa_stream
 
 
@@ -101,3 +101,16 @@ def test_a_retry_clears_the_rejects_of_its_day(spark, data_dir):
     # Made-up page with an empty list.
     assert land(2, 200, '<table><tbody id="au_board_list"></tbody></table>') == []
     assert qa_stream.records(spark, out).count() == 0
+
+
+def test_stream_writes_a_day_into_few_files(spark):
+    out, day = work_dir(spark, "few_files"), dt.date(2022, 1, 1)
+    # Made-up pages without a list, so that each gives a row of the quarantine.
+    pages = [(i, day, i, f"https://qa.example/{i}", 200, dt.datetime(2022, 1, 1), "<p>blocked</p>") for i in range(1, 61)]
+    for name, rows in (("listing", pages), ("detail", [])):
+        landed = spark.createDataFrame(rows, qa_stream.PAGES[name])
+        L.with_parsed_bodies(landed, name).write.parquet(f"{out}/responses/{name}")
+    qa_stream.extract_days(spark, out, [day])
+    assert qa_stream.quarantine(spark, out).count() == 60
+    files = [name for name in names_in(spark, f"{out}/quarantine/std_day={day}") if name.endswith(".parquet")]
+    assert len(files) == 1
